@@ -155,3 +155,55 @@ def stray_dates(source: DataFrame, window_start, window_end) -> DataFrame:
         "business_id", "cut_date", F.col("n_rows").cast("bigint").alias("n_rows"),
         added.cast("int").alias("span_days_added"),
     )
+
+
+def business_day_gaps(source: DataFrame, calendar) -> DataFrame:
+    """Missing report days counted on business days only.
+
+    Business days are numbered by the calendar, so the business days of a
+    span are a range of numbers; reported business days split that range and
+    only the numbers between consecutive reported ones (and the span's ends)
+    are generated.  ``calendar`` is a :class:`~reconspark.operators.calendar.BusinessCalendar`
+    covering every reported day.
+    """
+    days = reported_days(source).select("business_id", "cut_date")
+    tagged = calendar.tag(days, "cut_date")
+    spans = tagged.groupBy("business_id").agg(
+        F.min_by(F.struct("prior_business_days", "is_business_day"), "cut_date").alias("first"),
+        F.max_by(F.struct("prior_business_days", "is_business_day"), "cut_date").alias("last"),
+        F.count_if(F.col("is_business_day")).cast("int").alias("reported_days"),
+    )
+    lo = F.col("first.prior_business_days")
+    hi = F.col("last.prior_business_days") + F.col("last.is_business_day").cast("int") - 1
+    spans = spans.select(
+        "business_id", lo.alias("lo"), hi.alias("hi"),
+        F.greatest(hi - lo + 1, F.lit(0)).cast("int").alias("expected_days"), "reported_days",
+    )
+    numbers = tagged.where("is_business_day").select(
+        "business_id", F.col("prior_business_days").alias("number"))
+    bounds = spans.select("business_id", F.explode(F.array(F.col("lo") - 1, F.col("hi") + 1)).alias("number"))
+    ordered = Window.partitionBy("business_id").orderBy("number")
+    points = numbers.unionByName(bounds).withColumn("next_number", F.lead("number").over(ordered))
+    holes = points.where(F.col("next_number") - F.col("number") > 1).select(
+        "business_id",
+        F.explode(F.sequence(F.col("number") + 1, F.col("next_number") - 1)).alias("business_day_number"),
+    )
+    missing = holes.join(calendar.business_days(), "business_day_number", "inner")
+    return missing.join(spans, "business_id", "inner").select(
+        "business_id", "expected_days", "reported_days", F.col("business_day").alias("missing_date")
+    )
+
+
+def late_corrections(source: DataFrame, calendar) -> DataFrame:
+    """Keys with lines loaded after the day was first judged (2nd business day after it)."""
+    rows = kept(source).select("cut_date", "business_id", "loaded_at")
+    settle = calendar.days_after(rows.select("cut_date").distinct(), "cut_date", 2, "settle_day")
+    tagged = rows.join(F.broadcast(settle) if calendar.n_days <= 1_000_000 else settle, "cut_date", "left")
+    late = F.to_date("loaded_at") > F.col("settle_day")
+    per_key = tagged.groupBy("cut_date", "business_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(late).alias("n_late"),
+        F.first("settle_day").alias("settle_day"),
+        F.max(F.when(late, F.col("loaded_at"))).alias("last_loaded_at"),
+    )
+    return per_key.where(F.col("n_late") > 0)
