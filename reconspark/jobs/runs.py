@@ -30,6 +30,17 @@ def _is_business_day(spark, data_dir, day) -> bool:
     return common.calendar_around(spark, data_dir, day, margin_days=7).is_business_day(day)
 
 
+def _staged_sides(spark, data_dir, folder):
+    """Type both sides once and stage them as Parquet in the run's folder.
+
+    Every finding then reads the staged copies: the portal's JSON is parsed
+    once, and the run's lineage is cut at a shared, durable table.
+    """
+    common.source(spark, data_dir).write.mode("overwrite").parquet(f"{folder}/staged/source")
+    common.published(spark, data_dir).write.mode("overwrite").parquet(f"{folder}/staged/published")
+    return (spark.read.parquet(f"{folder}/staged/source"), spark.read.parquet(f"{folder}/staged/published"))
+
+
 def validate_sources(spark: SparkSession, data_dir: str, run_date=common.RUN_DATE,
                      history_start=common.HISTORY_START, gap_since=common.GAP_SINCE,
                      lag_days: int = common.LAG_DAYS, output_root: str | None = None) -> DataFrame:
@@ -45,10 +56,9 @@ def validate_sources(spark: SparkSession, data_dir: str, run_date=common.RUN_DAT
     if not _is_business_day(spark, data_dir, run_date):
         return spark.createDataFrame([], v.SUMMARY_SCHEMA).drop("run_id")
     run = _run(spark, data_dir, run_date, history_start, gap_since, lag_days)
-    src = common.source(spark, data_dir)
-    pub = common.published(spark, data_dir)
     root = output_root or work_path(spark, "validation")
     folder = v.run_folder(root, REPORT_FORMAT, run.run_date, MONTH_NAMES)
+    src, pub = _staged_sides(spark, data_dir, folder)
 
     summary = v.summarize_runs(src, pub, [run]).drop("run_id")
     summary.write.mode("overwrite").parquet(f"{folder}/summary")
@@ -95,10 +105,9 @@ def write_findings(spark: SparkSession, data_dir: str, run_date=common.RUN_DATE,
                    lag_days: int = common.LAG_DAYS, output_root: str | None = None) -> DataFrame:
     """Write the run's five finding tables (non-empty ones only) and report which were written."""
     run = _run(spark, data_dir, run_date, history_start, gap_since, lag_days)
-    src = common.source(spark, data_dir)
-    pub = common.published(spark, data_dir)
     root = output_root or work_path(spark, "findings")
     folder = v.run_folder(root, REPORT_FORMAT, run.run_date, MONTH_NAMES)
+    src, pub = _staged_sides(spark, data_dir, folder)
     sizes = {
         r["finding"]: r["n_rows"]
         for r in v.summarize_runs(src, pub, [run]).where(F.col("finding").isin(list(v.FINDINGS))).collect()

@@ -135,7 +135,27 @@ class BusinessCalendar:
                         "__c_prior_business_days")
 
     # Driver-side scalars, for literal bounds that filters can push down.
+    # Calendars up to LOCAL_DAYS days answer them from one small collect.
+    LOCAL_DAYS = 20_000
+
+    def _local(self):
+        if getattr(self, "_local_days", None) is None:
+            rows = self.df.select("calendar_day", "is_business_day").collect()
+            self._local_days = {r["calendar_day"]: bool(r["is_business_day"]) for r in rows}
+        return self._local_days
+
     def nth_business_day_before(self, day, n: int) -> dt.date:
+        if self.n_days <= self.LOCAL_DAYS:
+            days = self._local()
+            d, seen = _as_date(day), 0
+            while True:
+                d -= dt.timedelta(days=1)
+                if d not in days:
+                    raise ValueError(f"calendar {self.start}..{self.end} does not reach {n} business days before {day}")
+                if days[d]:
+                    seen += 1
+                    if seen == n:
+                        return d
         row = (
             self.days_back(self.spark.range(1).select(F.lit(_as_date(day)).alias("d")), "d", n, "b")
             .select("b").first()
@@ -145,6 +165,11 @@ class BusinessCalendar:
         return row["b"]
 
     def is_business_day(self, day) -> bool:
+        if self.n_days <= self.LOCAL_DAYS:
+            days = self._local()
+            if _as_date(day) not in days:
+                raise ValueError(f"{day} lies outside calendar {self.start}..{self.end}")
+            return days[_as_date(day)]
         row = self.df.where(F.col("calendar_day") == F.lit(_as_date(day))).select("is_business_day").first()
         if row is None:
             raise ValueError(f"{day} lies outside calendar {self.start}..{self.end}")
