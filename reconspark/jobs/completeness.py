@@ -219,3 +219,18 @@ def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     lo, hi = _day_bounds(keys)
     calendar = common.calendar(spark, data_dir, lo - dt.timedelta(days=7), hi + dt.timedelta(days=40))
     return cp.late_corrections(keys, calendar)
+
+
+LATE_CORRECTIONS_SQL = "WITH " + SOURCE_CTE + """,
+h AS (SELECT DISTINCT holiday_date FROM holidays WHERE holiday_date IS NOT NULL),
+bounds AS (SELECT min(cut_date) AS lo, max(cut_date) AS hi FROM src_kept),
+days AS (SELECT CAST(unnest(generate_series(lo, hi + 40, INTERVAL 1 DAY)) AS DATE) AS d FROM bounds),
+bd AS (SELECT d FROM days WHERE isodow(d) <= 5 AND d NOT IN (SELECT holiday_date FROM h)),
+settle AS (SELECT x.d AS cut_date, (SELECT b.d FROM bd b WHERE b.d > x.d ORDER BY b.d LIMIT 1 OFFSET 1) AS settle_day
+           FROM (SELECT DISTINCT cut_date AS d FROM src_kept) x)
+SELECT s.cut_date, s.business_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE CAST(s.loaded_at AS DATE) > t.settle_day) AS n_late, t.settle_day,
+       max(s.loaded_at) FILTER (WHERE CAST(s.loaded_at AS DATE) > t.settle_day) AS last_loaded_at
+FROM src_kept s JOIN settle t USING (cut_date)
+GROUP BY s.cut_date, s.business_id, t.settle_day
+HAVING count(*) FILTER (WHERE CAST(s.loaded_at AS DATE) > t.settle_day) > 0"""
