@@ -51,3 +51,9 @@ def word_hashes(text: bytes) -> np.ndarray:
         found.append(range_hashes(data, np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)))
         at = end
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
+def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all strings of ``width`` bytes in ``data``, by their start."""
+    at = np.arange(len(data) - width + 1)
+    return range_hashes(data, at, at + width)

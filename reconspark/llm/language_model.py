@@ -130,8 +130,8 @@ def log_probabilities(flat: np.ndarray, context: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
 
-def train(flat: np.ndarray, seen: np.ndarray, shares: np.ndarray, seed: int, steps: int = 400,
-          batch: int = 4096, rate: float = 0.05) -> np.ndarray:
+def train(flat: np.ndarray, seen: np.ndarray, shares: np.ndarray, seed: int, steps: int = 150,
+          batch: int = 4096, rate: float = 0.1) -> np.ndarray:
     """Noise-contrastive estimation on tokens drawn in proportion to their counts, with Adagrad steps."""
     if not len(seen):
         return flat
@@ -236,15 +236,13 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         kind = code & CLASSES - 1
         base = np.log10((total + 1) / (n_train + n_words + 1))
         within = np.log10((total + 1) / (tokens + distinct + 1)[kind])
+        # All contexts of two classes at once; a block holds many times more tokens than there are contexts.
+        table = np.concatenate([log_probabilities(model, np.arange(i, i + 4096)) for i in range(0, CLASSES ** 2, 4096)])
         found = []
         for doc_id, held, packed in zip(texts["doc_id"], texts["held_out"], texts["tokens"], strict=True):
             at = np.frombuffer(packed, np.int32)
-            context, place = np.unique(contexts(kind[at]), return_inverse=True)
-            steps = sum(float(log_probabilities(model, context[i:i + 4096])[place[part] - i, kind[at[part]]].sum())
-                        for i in range(0, len(context), 4096)
-                        if len(part := np.flatnonzero((place >= i) & (place < i + 4096))))
             found.append((doc_id, held, len(at), int((total[at] > 0).sum()), n_train, base[at].sum(),
-                          steps / np.log(10) + within[at].sum()))
+                          table[contexts(kind[at]), kind[at]].sum() / np.log(10) + within[at].sum()))
         return pd.DataFrame(found, columns=[c.split()[0] for c in SCORES.split(", ")]).astype({"doc_id": "Int64"})
 
     texts = coded.filter("tokens is not null").select("block", "doc_id", "held_out", "tokens")
