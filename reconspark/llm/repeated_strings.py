@@ -124,58 +124,74 @@ def _ordered_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from done(name, bucket)
 
 
-def repeated_starts(texts: DataFrame) -> DataFrame:
-    """``text_key, first, last``: ranges of starts of 400-byte strings that also start elsewhere.
+def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        spans, kept = [], []
+        for text, ranges in zip(batch.column("text"), batch.column("ranges"), strict=True):
+            data, found, rest, at = text.as_py().encode(), [], [], 0
+            for r in sorted(ranges.as_py(), key=lambda r: r["first"]):
+                first, end = r["first"], r["last"] + LENGTH
+                if found and first <= found[-1][1]:
+                    found[-1][1] = max(found[-1][1], end)
+                else:
+                    found.append([first, end])
+            for first, end in found:
+                rest.append(data[at:first])
+                at = end
+            spans.append([{"start": a, "end": b} for a, b in found])
+            kept.append(b"".join([*rest, data[at:]]))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("text_key"), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+             pa.array(kept, pa.binary())], names=["text_key", "spans", "kept"])
+
+
+def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, text_key, text`` of every row; a null text is empty."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+
+
+def changed_texts(texts: DataFrame) -> DataFrame:
+    """``text_key, spans, kept`` of each different text that loses something.
 
-    ``texts`` has ``text_key, text``.  A text that occurs twice is one range.
+    ``texts`` is from ``keyed``.  A text that occurs twice goes as a whole and
+    is not looked into, but still takes part once as a partner for others.
     """
-    counts = texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"))
-    samples = staged(texts.mapInArrow(_samples, "sample long, text_key long, place long"), "cover-samples")
+    long = texts.filter(F.octet_length("text") >= LENGTH)
+    counts = long.groupBy("text_key").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"),
+        F.max(F.octet_length("text")).cast("long").alias("size"))
+    samples = staged(long.select("text_key", "text").mapInArrow(_samples, "sample long, text_key long, place long"),
+                     "cover-samples")
     met = (samples.groupBy("sample")
            .agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"), F.min("place").alias("c"),
                 F.max("place").alias("d"), F.count(F.lit(1)).alias("n"))
            .filter("a < b or c < d").select("sample", "n"))
-    places = (samples.join(met, "sample").groupBy("text_key").agg(F.collect_set("place").alias("places")))
+    counts = staged(counts, "text-counts")
+    places = (samples.join(met, "sample").groupBy("text_key").agg(F.collect_set("place").alias("places"))
+              .join(counts, "text_key").select("text_key", "places", "first_id", "copies"))
+    suspects = staged(
+        long.join(places, "text_key").filter(F.col("doc_id").eqNullSafe(F.col("first_id")))
+        .select("text_key", "text", "places", "copies"), "suspect-texts")
     stretches = (
-        texts.join(places, "text_key").select("text_key", "text", "places")
+        suspects.select("text_key", "text", "places")
         .mapInArrow(_stretches, "sample long, text_key long, start long, bytes binary")
         .dropDuplicates(["sample", "text_key", "start"])
     )
-    parts = F.ceil(F.col("n") / BUCKET_STRETCHES).cast("int")
     buckets = (
-        stretches.join(met, "sample").withColumn("parts", parts)
+        stretches.join(met, "sample").withColumn("parts", F.ceil(F.col("n") / BUCKET_STRETCHES).cast("int"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("sample", "parts", "part", "text_key", "start", "bytes")
         .repartition("sample", "part").sortWithinPartitions("sample", "part", "text_key", "start")
     )
-    copied = counts.filter("copies > 1").select("text_key", F.lit(0).cast("long"), F.lit((1 << 62)).alias("last"))
-    return staged(buckets.mapInArrow(_ordered_buckets, "text_key long, first long, last long").union(copied),
-                  "repeated-starts")
-
-
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, spans, kept = [], [], []
-        for text, ranges in zip(batch.column("text"), batch.column("ranges"), strict=True):
-            data, found, rest, at = text.as_py().encode(), [], [], 0
-            for r in sorted(ranges.as_py() or [], key=lambda r: r["first"]):
-                first, end = r["first"], min(r["last"] + LENGTH, len(data))
-                if end - first < LENGTH:
-                    continue
-                if found and first <= found[-1][1]:
-                    found[-1][1] = max(found[-1][1], end)
-                else:
-                    found.append([first, end])
-            for first, end in found:
-                rest.append(data[at:first])
-                at = end
-            sizes.append(len(data))
-            spans.append([{"start": a, "end": b} for a, b in found])
-            kept.append(b"".join([*rest, data[at:]]))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()),
-             pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-             pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
+    ranges = (buckets.mapInArrow(_ordered_buckets, "text_key long, first long, last long")
+              .groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
+    partly = (suspects.filter("copies = 1").select("text_key", "text").join(ranges, "text_key")
+              .mapInArrow(_without, "text_key long, spans array<struct<start: long, end: long>>, kept binary"))
+    whole = counts.filter("copies > 1").select(
+        "text_key", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))).alias("spans"),
+        F.lit(b"").alias("kept"))
+    return staged(partly.union(whole), "changed-texts")
 
 
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,17 +202,25 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     first included.  Repeated rows are copies of each other.  Other columns are
     ignored.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    ranges = repeated_starts(texts.filter(F.octet_length("text") >= LENGTH).select("text_key", "text"))
-    by_text = ranges.groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    return texts.join(by_text, "text_key", "left").select("doc_id", "text", "ranges").mapInArrow(
-        _without, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    texts = keyed(docs, id_col, text_col)
+    return texts.join(changed_texts(texts), "text_key", "left").select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.coalesce("spans", F.array()).alias("spans"),
+        F.coalesce("kept", F.col("text").cast("binary")).alias("kept"))
 
 
 def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, number of removed bytes and spans, and checksum of what stays, of every document."""
-    found = remove_repeated_strings(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Size, number of removed bytes and spans, and checksum of what stays, of every document.
+
+    Texts that stay whole are summed up where they are read and not moved.
+    """
+    texts = keyed(spark.read.parquet(f"{data_dir}/documents.parquet"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
-    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
-                        F.sha2("kept", 256).alias("kept_sha256"))
+    changed = changed_texts(texts).select(
+        "text_key", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("sha256"))
+    whole = texts.select("doc_id", "text_key", F.octet_length("text").cast("long").alias("n_bytes"),
+                         F.sha2(F.col("text").cast("binary"), 256).alias("whole_sha256"))
+    none = F.lit(0).cast("long")
+    return whole.join(changed, "text_key", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
+        F.coalesce("sha256", "whole_sha256").alias("kept_sha256"))
