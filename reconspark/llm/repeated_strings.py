@@ -26,7 +26,7 @@ SAMPLE = 200
 SEGMENT = 1 << 21
 PLACE = np.uint64((1 << 24) - 1)
 # Stretches of text that one task takes of a bucket; a larger bucket is split by the hashes of its strings.
-BUCKET_STRETCHES = 5000
+BUCKET_STRETCHES = 20_000
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -67,16 +67,24 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
+                                          names=["sample", "n", "text_key", "start", "bytes"])
+
+    rows: list[tuple] = []
     for batch in batches:
-        rows = []
         for key, text, places in zip(*(batch.column(i) for i in range(3)), strict=True):
-            data = text.as_py().encode()
+            data, met = text.as_py().encode(), {p["place"]: p["n"] for p in places.as_py()}
             hashes, place, first, last = cover_sample(data)
-            for i in np.flatnonzero(np.isin(place, places.as_py())).tolist():
-                rows.append((hashes[i], key.as_py(), first[i], data[first[i]:last[i] + LENGTH]))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-                                         names=["sample", "text_key", "start", "bytes"])
+            for i, at in enumerate(place.tolist()):
+                if at in met:
+                    rows.append((hashes[i], met[at], key.as_py(), first[i], data[first[i]:last[i] + LENGTH]))
+            if len(rows) > 5000:
+                yield batch_of(rows)
+                rows = []
+    yield batch_of(rows)
 
 
 def repeated_in_bucket(bucket: list[tuple[int, int, bytes]], parts: int, part: int) -> list[tuple[int, int, int]]:
@@ -85,13 +93,10 @@ def repeated_in_bucket(bucket: list[tuple[int, int, bytes]], parts: int, part: i
     ``bucket`` has text keys, starts and stretches of text.  Only strings whose
     hash belongs to ``part`` of ``parts`` are looked at.
     """
-    data = np.frombuffer(b"".join(b for _, _, b in bucket), np.uint8)
-    sizes = np.array([len(b) for _, _, b in bucket])
-    offsets, strings = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
-    hashes = window_hashes(data, LENGTH)
+    strings = np.array([len(b) for _, _, b in bucket]) - LENGTH + 1
     owner = np.repeat(np.arange(len(bucket)), strings)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
-    hashes = hashes[offsets[owner] + within]
+    hashes = np.concatenate([window_hashes(np.frombuffer(b, np.uint8), LENGTH) for _, _, b in bucket])
     looked = np.flatnonzero(hashes % np.uint64(parts) == part)
     order = looked[np.argsort(hashes[looked], kind="stable")]
     same = hashes[order][1:] == hashes[order][:-1]
@@ -168,20 +173,17 @@ def changed_texts(texts: DataFrame) -> DataFrame:
                 F.max("place").alias("d"), F.count(F.lit(1)).alias("n"))
            .filter("a < b or c < d").select("sample", "n"))
     counts = staged(counts, "text-counts")
-    places = (samples.join(met, "sample").groupBy("text_key").agg(F.collect_set("place").alias("places"))
+    places = (samples.join(met, "sample").groupBy("text_key").agg(F.collect_set(F.struct("place", "n")).alias("places"))
               .join(counts, "text_key").select("text_key", "places", "first_id", "copies"))
     suspects = staged(
         long.join(places, "text_key").filter(F.col("doc_id").eqNullSafe(F.col("first_id")))
-        .select("text_key", "text", "places", "copies"), "suspect-texts")
-    stretches = (
-        suspects.select("text_key", "text", "places")
-        .mapInArrow(_stretches, "sample long, text_key long, start long, bytes binary")
-        .dropDuplicates(["sample", "text_key", "start"])
-    )
+        .select("text_key", "text", "places", "copies").dropDuplicates(["text_key"]), "suspect-texts")
+    parts = F.ceil(F.col("n") / BUCKET_STRETCHES)
     buckets = (
-        stretches.join(met, "sample").withColumn("parts", F.ceil(F.col("n") / BUCKET_STRETCHES).cast("int"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("sample", "parts", "part", "text_key", "start", "bytes")
+        suspects.select("text_key", "text", "places")
+        .mapInArrow(_stretches, "sample long, n long, text_key long, start long, bytes binary")
+        .select("sample", parts.alias("parts"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+                "text_key", "start", "bytes")
         .repartition("sample", "part").sortWithinPartitions("sample", "part", "text_key", "start")
     )
     ranges = (buckets.mapInArrow(_ordered_buckets, "text_key long, first long, last long")
