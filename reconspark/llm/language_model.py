@@ -138,6 +138,7 @@ def train(flat: np.ndarray, seen: np.ndarray, shares: np.ndarray, seed: int, ste
     r = np.random.default_rng(seed)
     flat, squares = flat.copy(), np.full(len(flat), 1e-6)
     edges, noise_edges, log_noise = np.cumsum(seen[:, 2]), np.cumsum(shares), np.log(NOISE * shares)
+    one_of = np.eye(CLASSES)
     for _ in range(steps):
         drawn = seen[np.searchsorted(edges, r.integers(0, edges[-1], batch), "right")]
         near_at, far_at = drawn[:, 0] % CLASSES, drawn[:, 0] // CLASSES
@@ -152,13 +153,13 @@ def train(flat: np.ndarray, seen: np.ndarray, shares: np.ndarray, seed: int, ste
         change = np.zeros_like(flat)
         d_vectors, d_bias, d_near, d_far = unpacked(change)
         d_guess = np.einsum("bk,bkw->bw", error, chosen)
-        hit = np.zeros((batch, CLASSES))
-        np.add.at(hit, (np.arange(batch)[:, None], classes), error)
+        hit = np.bincount((np.arange(batch)[:, None] * CLASSES + classes).ravel(), error.ravel(),
+                          batch * CLASSES).reshape(batch, CLASSES)
         d_vectors += hit.T @ guess
         d_bias[:, 0] += hit.sum(0)
         for at, matrix, d_matrix in ((near_at, near, d_near), (far_at, far, d_far)):
             d_matrix += vectors[at].T @ d_guess
-            np.add.at(d_vectors, at, d_guess @ matrix.T)
+            d_vectors += one_of[at].T @ (d_guess @ matrix.T)
         change /= batch
         squares += change ** 2
         flat -= rate * change / np.sqrt(squares)
