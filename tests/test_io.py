@@ -118,3 +118,16 @@ def test_period_staging_replaces_earlier_copy(spark, sf01, scratch):
     assert staged.where(F.col("period_start") < F.lit(dt.date(2020, 1, 1))).count() == 0
     assert sum(r.n_rows for r in again) == staged.count()
     assert len(first) == 11
+
+
+def test_files_that_spark_skips_by_name_are_loaded(spark, scratch):
+    from reconspark.jobs.staging import header_drift_report, load_staged_folder
+
+    folder = os.path.join(scratch, "b9", "published")
+    _write(os.path.join(folder, "2022-12-31.txt"), "cut_date|business_id\n2022-01-03|100\n")
+    _write(os.path.join(folder, "_partial.txt"), "cut_date|business_id\n2022-01-04|100\n2022-01-05|100\n")
+    _write(os.path.join(folder, ".kept.csv"), "cut_date|business_id\n2022-01-06|100\n")
+    rows = {(r.folder, r.file_name): r.n_rows for r in load_staged_folder(spark, scratch, ["b9/published"]).collect()}
+    assert rows == {("b9/published", "2022-12-31.txt"): 1, ("b9/published", "_partial.txt"): 2, ("b9/published", ".kept.csv"): 1}
+    drift = header_drift_report(spark, scratch, ["b9/published"]).collect()
+    assert [(r.n_files, r.n_rows) for r in drift] == [(3, 4)]
