@@ -20,9 +20,11 @@ from reconspark.operators.conform import (
     PUBLISHED_TYPED_COLUMNS,
     SOURCE_TYPED_COLUMNS,
     published_keys,
+    reject_reason,
     rejected_counts,
     source_keys,
 )
+from reconspark.session import work_path
 from reconspark.sources import tables
 
 SOURCE_DETAIL = SOURCE_TYPED_COLUMNS + ("date_serial",)
@@ -214,27 +216,26 @@ WHERE r.status = 'match' AND a.source_only > 0"""
 def reject_null_keys(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Rows of either side whose key cannot be formed, counted by side and reason.
 
-    With ``quarantine_path`` the rejected rows are also written there, with
-    their original values, one folder per side.
+    The rejected rows are written to ``quarantine_path``, by default a new
+    folder in the shared work folder, with their original values, one folder
+    per side.
     """
+    quarantine_path = quarantine_path or work_path(spark, "quarantine")
     raw_src = tables.trust_reports(spark, data_dir)
     src = raw_src.select("*", F.to_date("cut_date").alias("__day"),
                          F.when(F.col("business_id").between(0, 4294967295), F.col("business_id")).alias("__id"))
     recs = common.records(spark, data_dir)
     pub_keys = published_keys(recs, extra=recs.columns)
-    if quarantine_path:
-        from reconspark.operators.conform import reject_reason
-
-        (src.withColumnRenamed("cut_date", "raw_cut_date").withColumnRenamed("business_id", "raw_business_id")
-         .withColumnRenamed("__day", "cut_date").withColumnRenamed("__id", "business_id")
-         .where(F.col("cut_date").isNull() | F.col("business_id").isNull())
-         .withColumn("reason", reject_reason())
-         .drop("cut_date", "business_id")
-         .withColumnRenamed("raw_cut_date", "cut_date").withColumnRenamed("raw_business_id", "business_id")
-         .write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/source"))
-        (pub_keys.where(F.col("cut_date").isNull() | F.col("business_id").isNull())
-         .withColumn("reason", reject_reason()).drop("cut_date", "business_id")
-         .write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/published"))
+    (src.withColumnRenamed("cut_date", "raw_cut_date").withColumnRenamed("business_id", "raw_business_id")
+     .withColumnRenamed("__day", "cut_date").withColumnRenamed("__id", "business_id")
+     .where(F.col("cut_date").isNull() | F.col("business_id").isNull())
+     .withColumn("reason", reject_reason())
+     .drop("cut_date", "business_id")
+     .withColumnRenamed("raw_cut_date", "cut_date").withColumnRenamed("raw_business_id", "business_id")
+     .write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/source"))
+    (pub_keys.where(F.col("cut_date").isNull() | F.col("business_id").isNull())
+     .withColumn("reason", reject_reason()).drop("cut_date", "business_id")
+     .write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/published"))
     return rejected_counts(source_keys(raw_src), published_keys(recs))
 
 

@@ -11,6 +11,7 @@ from reconspark.functions.dates import MONTH_NAMES
 from reconspark.jobs import common
 from reconspark.jobs.oracle_sql import BOTH_CTE
 from reconspark.jobs.reconciliation import PUBLISHED_DETAIL, SOURCE_DETAIL
+from reconspark.operators import paging
 from reconspark.operators.conform import rejected_rows
 from reconspark.plans import validation as v
 from reconspark.session import work_path
@@ -36,6 +37,8 @@ def _staged_sides(spark, data_dir, folder):
     Every finding then reads the staged copies: the portal's JSON is parsed
     once, and the run's lineage is cut at a shared, durable table.
     """
+    # A page that could not be read fails the run before anything is written.
+    paging.require_all_read(tables.portal_pages(spark, data_dir))
     common.source(spark, data_dir).write.mode("overwrite").parquet(f"{folder}/staged/source")
     common.published(spark, data_dir).write.mode("overwrite").parquet(f"{folder}/staged/published")
     return (spark.read.parquet(f"{folder}/staged/source"), spark.read.parquet(f"{folder}/staged/published"))

@@ -57,6 +57,17 @@ def resolve_paging(responses: DataFrame) -> DataFrame:
     ).drop("__broken", "__broken_upto", "__empty_before")
 
 
+def require_all_read(responses: DataFrame) -> None:
+    """Raise if a requested page has no successful response, before anything is made of the others."""
+    unread = (
+        responses.groupBy(*GROUP, "page_offset").agg(F.count_if(F.col("http_status") == 200).alias("n"))
+        .where("n = 0").first()
+    )
+    if unread:
+        raise RuntimeError(f"portal page never succeeded for {unread['resource_id']} {unread['period_start']}"
+                           f" at offset {unread['page_offset']}")
+
+
 def fetched_pages(responses: DataFrame) -> DataFrame:
     """Pages used by paging, failing the job when a group's chain never reaches an empty array."""
     resolved = resolve_paging(responses)

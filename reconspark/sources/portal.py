@@ -60,7 +60,7 @@ def page_records(pages: DataFrame, keep=("resource_id", "period_start", "period_
 
 def record_count(body) -> F.Column:
     """Records in a body array; null when the body is not an array."""
-    return F.size(parse_body(body))
+    return F.array_size(parse_body(body))
 
 
 def published_records(responses: DataFrame) -> DataFrame:

@@ -131,3 +131,23 @@ def test_files_that_spark_skips_by_name_are_loaded(spark, scratch):
     assert rows == {("b9/published", "2022-12-31.txt"): 1, ("b9/published", "_partial.txt"): 2, ("b9/published", ".kept.csv"): 1}
     drift = header_drift_report(spark, scratch, ["b9/published"]).collect()
     assert [(r.n_files, r.n_rows) for r in drift] == [(3, 4)]
+
+
+def test_an_unread_page_fails_the_fetch_before_staging(spark, scratch):
+    from reconspark.jobs.extraction import fetch_published_pages
+
+    ps, pe, t = dt.date(2024, 1, 1), dt.date(2024, 12, 31), dt.datetime(2026, 12, 2)
+    rows = [(1, "r", ps, pe, 0, 3, t, 503, None), (2, "r", ps, pe, 3, 3, t, 200, "[]")]
+    _responses(spark, rows).withColumn("request_url", F.lit("made up")).write.parquet(f"{scratch}/portal_pages.parquet")
+    with pytest.raises(RuntimeError, match="never succeeded for r 2024-01-01 at offset 0"):
+        fetch_published_pages(spark, scratch, staging_path=f"{scratch}/staging")
+    assert not os.path.exists(f"{scratch}/staging")
+
+
+def test_rejected_rows_keep_their_original_values(spark, odd, scratch):
+    from reconspark.jobs.reconciliation import reject_null_keys
+
+    counted = sum(r.n_rows for r in reject_null_keys(spark, odd, f"{scratch}/quarantine").collect())
+    sides = [spark.read.parquet(f"{scratch}/quarantine/{side}") for side in ("source", "published")]
+    assert sum(s.count() for s in sides) == counted
+    assert sides[0].filter("business_id > 4294967295").count() > 0
