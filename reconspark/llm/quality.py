@@ -112,7 +112,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     alike, and other columns have no influence.
     """
     rules = quality_rules() if rules is None else rules
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                        F.struct("*").alias("doc"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
