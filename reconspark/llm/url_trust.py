@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reconspark.llm.staging import staged
 
-# Verdict, host suffix and start of the path; an empty path covers the whole host.
+# Verdict, host suffix and start of the path.
 RULES = [
     ("allow", "com", "/"),
     ("block", "example.com", "/en/"),
@@ -43,8 +43,7 @@ def longest_rule(host: Column, path: Column, rules=None) -> Column:
     """``rule, verdict`` of the longest rule that fits a host and path; null when none does."""
     found = F.lit(None).cast("struct<rule: string, verdict: string>")
     for verdict, suffix, start in sorted(rules or RULES, key=lambda r: len(r[1]) + len(r[2])):
-        fits = ((host == suffix) | F.endswith(host, F.lit("." + suffix))) & (
-            F.lit(True) if start == "/" else F.startswith(path, F.lit(start)))
+        fits = ((host == suffix) | F.endswith(host, F.lit("." + suffix))) & F.startswith(path, F.lit(start))
         found = F.when(fits, F.struct(F.lit(suffix + start).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(found)
     return found
 

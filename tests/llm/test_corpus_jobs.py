@@ -32,7 +32,18 @@ def test_similar_texts_are_linked_as_by_brute_force(spark):
     rows = {x.doc_id: x for x in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
     assert {i: x.n_links for i, x in rows.items()} == links
     assert rows[900].class_id == rows[0].class_id == 0 and rows[904].class_id == 903 and rows[902].class_id == 901
+    chosen = near_duplicates.one_of_each_group(documents(spark, texts)).collect()
+    assert sorted(x.doc_id for x in chosen) == sorted({x.class_id for x in rows.values()})
     assert near_duplicates.near_duplicates(odd_documents(spark)).count() == 13
+    assert near_duplicates.one_of_each_group(odd_documents(spark)).count() == 9
+
+
+def test_chains_are_connected_without_all_pairs(spark):
+    words, texts = prose(9, 200).split(), {}
+    for i in range(40):  # each text is similar to its neighbours only
+        texts[i] = " ".join(words)
+        words[5 * i:5 * i + 3] = ["new"] * 3
+    assert [x.doc_id for x in near_duplicates.one_of_each_group(documents(spark, texts)).collect()] == [0]
 
 
 def test_repeated_passages_stay_in_the_first_document_only(spark):
