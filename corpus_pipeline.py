@@ -37,8 +37,7 @@ def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    found = near_duplicates.near_duplicates(docs)
-    return only(docs, found.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))))
+    return only(docs, near_duplicates.one_of_each_group(docs))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
