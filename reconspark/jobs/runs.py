@@ -44,6 +44,14 @@ def _staged_sides(spark, data_dir, folder):
     return (spark.read.parquet(f"{folder}/staged/source"), spark.read.parquet(f"{folder}/staged/published"))
 
 
+def _write_run_findings(src, pub, run, folder) -> None:
+    """Write all findings of a run; those of an earlier attempt are replaced, emptied ones too."""
+    findings = v.run_findings(src, pub, run, SOURCE_DETAIL, PUBLISHED_DETAIL)
+    for name, table in findings.tables.items():
+        write_delimited(table, f"{folder}/findings/{name}", partition_by=("finding",))
+    findings.reconciliation.unpersist()
+
+
 def validate_sources(spark: SparkSession, data_dir: str, run_date=common.RUN_DATE,
                      history_start=common.HISTORY_START, gap_since=common.GAP_SINCE,
                      lag_days: int = common.LAG_DAYS, output_root: str | None = None) -> DataFrame:
@@ -66,15 +74,10 @@ def validate_sources(spark: SparkSession, data_dir: str, run_date=common.RUN_DAT
     summary = v.summarize_runs(src, pub, [run]).drop("run_id")
     summary.write.mode("overwrite").parquet(f"{folder}/summary")
     written = spark.read.parquet(f"{folder}/summary")
-    sizes = {r["finding"]: r["n_rows"] for r in written.select("finding", "n_rows").collect()}
 
     rejected_rows(src, "source").write.mode("overwrite").parquet(f"{folder}/rejected/source")
     rejected_rows(pub, "published").write.mode("overwrite").parquet(f"{folder}/rejected/published")
-    findings = v.run_findings(src, pub, run, SOURCE_DETAIL, PUBLISHED_DETAIL)
-    for name, table in findings.tables.items():
-        if sizes.get(name, 0) > 0:
-            write_delimited(table, f"{folder}/findings/{v.output_name(run, name)}")
-    findings.reconciliation.unpersist()
+    _write_run_findings(src, pub, run, folder)
     return written.select("run_date", "period_start", "period_end", "finding", "n_rows")
 
 
@@ -115,15 +118,8 @@ def write_findings(spark: SparkSession, data_dir: str, run_date=common.RUN_DATE,
         r["finding"]: r["n_rows"]
         for r in v.summarize_runs(src, pub, [run]).where(F.col("finding").isin(list(v.FINDINGS))).collect()
     }
-    findings = v.run_findings(src, pub, run, SOURCE_DETAIL, PUBLISHED_DETAIL)
-    report = []
-    for name in v.FINDINGS:
-        n = int(sizes.get(name, 0))
-        path = f"{folder}/findings/{v.output_name(run, name)}"
-        if n > 0:
-            write_delimited(findings.tables[name], path)
-        report.append((name, n, path_exists(spark, path)))
-    findings.reconciliation.unpersist()
+    _write_run_findings(src, pub, run, folder)
+    report = [(name, int(sizes.get(name, 0)), path_exists(spark, v.finding_path(folder, run, name))) for name in v.FINDINGS]
     return spark.createDataFrame(report, "finding string, n_rows bigint, written boolean")
 
 

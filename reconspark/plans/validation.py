@@ -147,20 +147,34 @@ class RunFindings:
 
 
 def run_findings(source: DataFrame, published: DataFrame, run: Run, source_columns, published_columns) -> RunFindings:
-    """Detail tables of one run.  The reconciliation is persisted for reuse by all of them."""
+    """Detail tables of one run, each with the ``finding`` its rows belong to.
+
+    Each side is joined to the flagged keys once.  The reconciliation is
+    persisted for reuse by both.
+    """
     src_kept = kept(source).where(in_window(run.history_start, run.settled_end))
     pub_kept = kept(published).where(in_window(run.history_start, run.settled_end))
     recon = rc.reconcile_counts(src_kept.select(*KEY), pub_kept.select(*KEY)).persist()
+
+    def details(side: DataFrame, columns, missing: str, mismatch: str) -> DataFrame:
+        finding = F.when(F.col("status") == rc.COUNT_MISMATCH, output_name(run, mismatch)).otherwise(output_name(run, missing))
+        return rc.flagged_rows(side, recon, [missing, rc.COUNT_MISMATCH]).select(*columns, "status", finding.alias("finding"))
+
     tables = {
-        "missing_in_published": rc.rows_missing_in_published(src_kept, recon, source_columns),
-        "missing_in_source": rc.rows_missing_in_source(pub_kept, recon, published_columns),
-        "mismatch_rows_source": rc.mismatch_rows(src_kept, recon, source_columns),
-        "mismatch_rows_published": rc.mismatch_rows(pub_kept, recon, published_columns),
-        "gaps_since": missing_dates(src_kept.select(*KEY), since=run.gap_since),
+        "source": details(src_kept, source_columns, rc.MISSING_IN_PUBLISHED, "mismatch_rows_source"),
+        "published": details(pub_kept, published_columns, rc.MISSING_IN_SOURCE, "mismatch_rows_published"),
+        "gaps": missing_dates(src_kept.select(*KEY), since=run.gap_since).withColumn(
+            "finding", F.lit(output_name(run, "gaps_since"))),
     }
     return RunFindings(run, recon, tables)
 
 
+def finding_path(folder: str, run: Run, finding: str) -> str:
+    """Folder with the text files of one finding; it exists only when the finding has rows."""
+    table = {"missing_in_published": "source", "mismatch_rows_source": "source", "gaps_since": "gaps"}.get(finding, "published")
+    return f"{folder}/findings/{table}/finding={output_name(run, finding)}"
+
+
 def output_name(run: Run, finding: str) -> str:
     """File name of a finding, labelled by its true side."""
     return f"{finding}_{run.run_date.isoformat()}"
