@@ -239,6 +239,43 @@ def reject_null_keys(spark: SparkSession, data_dir: str, quarantine_path: str |
     return rejected_counts(source_keys(raw_src), published_keys(recs))
 
 
+# Columns of a returned row, and the portal's own names for those that it has.
+RETURNED_COLUMNS = (
+    "resource_id", "cut_date", "entity_type", "entity_code", "entity_name", "business_type", "business_type_name",
+    "business_subtype", "state", "closed", "valid_until", "business_id", "participation_type", "loaded_at",
+)
+PORTAL_NAMES = {
+    "resource_id": "resource_id", "cut_date": "cutoff_date", "entity_type": "entity_kind", "entity_code": "entity_code",
+    "entity_name": "entity_name", "business_type": "business_kind", "business_subtype": "business_subkind",
+    "business_id": "business_code", "participation_type": "participation_kind",
+}
+
+
+def reject_quarantine_rows(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every row whose key cannot be formed, as its owner delivered it, with side and reason.
+
+    All values are text as before typing.  The rows are written to
+    ``quarantine_path`` (by default a new folder in the shared work folder),
+    one partition per side, and returned from there.
+    """
+    def original(keys: DataFrame, side: str, names: dict[str, str]) -> DataFrame:
+        def value(column: str):
+            kind = "timestamp_ntz" if column == "loaded_at" else "string"
+            return (F.col(f"raw.{names[column]}") if column in names else F.lit(None)).cast(kind).alias(column)
+
+        return keys.withColumn("reason", reject_reason()).where("reason is not null").select(
+            F.lit(side).alias("side"), "reason", *(value(c) for c in RETURNED_COLUMNS))
+
+    reports = tables.trust_reports(spark, data_dir)
+    records = common.records(spark, data_dir)
+    rows = original(source_keys(reports.withColumn("raw", F.struct("*")), extra=("raw",)), "source",
+                    {c: c for c in reports.columns}).unionByName(
+        original(published_keys(records.withColumn("raw", F.struct("*")), extra=("raw",)), "published", PORTAL_NAMES))
+    path = quarantine_path or work_path(spark, "returned-rows")
+    rows.write.mode("overwrite").partitionBy("side").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 REJECT_NULL_KEYS_SQL = BOTH_CTE + """
 SELECT 'source' AS side, CASE WHEN cut_date IS NULL THEN 'null_cut_date' ELSE 'null_business_id' END AS reason,
        count(*) AS n_rows

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("trust_reports", "portal_pages", "staged_files", "holidays", "run_log")
+TABLES = ("trust_reports", "portal_pages", "staged_files", "holidays", "run_log", "business_status")
 
 
 def duck(data_dir: str):

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from reconspark.jobs import common, estimates, runs
+from reconspark.jobs import common, estimates, reconciliation, runs
 from reconspark.operators import anomalies
 from reconspark.operators.conform import kept, published_keys, source_keys
 from reconspark.sources import tables
@@ -115,3 +115,11 @@ def test_rerun_replaces_findings_that_are_now_empty(spark, data_root, scratch):
     again = {r.finding: r for r in runs.write_findings(spark, tables, output_root=scratch, gap_since="2030-01-01").collect()}
     assert first["gaps_since"].written and again["gaps_since"].n_rows == 0
     assert all(r.written == (r.n_rows > 0) for r in [*first.values(), *again.values()])
+
+
+def test_rejected_rows_go_back_with_their_original_values(spark, odd):
+    rows = reconciliation.reject_quarantine_rows(spark, odd)
+    counts = {(r.side, r.reason): r["count"] for r in rows.groupBy("side", "reason").count().collect()}
+    assert counts == {(r.side, r.reason): r.n_rows for r in reconciliation.reject_null_keys(spark, odd).collect()}
+    unread = rows.where("side = 'published' and reason = 'null_cut_date' and cut_date is not null")
+    assert unread.count() > 0 and rows.where("side = 'source' and reason = 'null_cut_date' and cut_date is not null").count() == 0
