@@ -22,8 +22,8 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without passages of several lines that an earlier document has."""
-    return line_chunks.remove_repeated_chunks(docs)
+    """All documents, without passages that an earlier document has."""
+    return line_chunks.remove_repeated_passages(docs)
 
 
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -1,111 +1,152 @@
-"""Removal of passages of several lines that are repeated anywhere in a corpus.
-
-A document's lines are grouped into chunks whose ends depend on the lines
-around them only: a rolling hash over the last two lines says where a chunk
-ends.  A line put in or taken out moves the ends near it and no others, so a
-passage shared by two documents falls into the same chunks in both.  Chunks
-that occur more than once, compared byte by byte, stay in the first document
-that has them and are removed from all others.
+"""Removal of passages that are repeated anywhere in a corpus.
+
+A passage is a run of whole sentences or lines: two lines with a word at
+least, or ``LEAST_BYTES`` bytes.  For every sentence the shortest run of that
+size that begins with it and the shortest that ends with it are looked up in
+all other texts, and so is every pair of short lines.  Which runs these are
+depends on their own text only, and together they cover all of a shared
+passage, however short it is and whatever stands around it.  Runs are equal
+when the 128-bit BLAKE2 digests of their bytes are.  A repeated run stays in
+the first document that has it and is removed from all others.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# One line in so many ends a chunk, on average.
-END_ONE_IN = 2
-MIN_LINES = 2
-
-
-def line_chunks(lines: list[str], one_in: int = END_ONE_IN, least: int = MIN_LINES) -> list[tuple[int, int]]:
-    """Chunks of ``lines`` as ranges; each but the last holds at least ``least`` lines with a word."""
-    chunks, start, full, before = [], 0, 0, 0
-    for i, line in enumerate(lines):
-        if not line or line.isspace():
-            continue
-        now = xxhash.xxh3_64_intdigest(line)
-        full += 1
-        if full >= least and xxhash.xxh3_64_intdigest(before.to_bytes(8) + now.to_bytes(8)) % one_in == 0:
-            chunks.append((start, i + 1))
-            start, full = i + 1, 0
-        before = now
-    if full >= least or (full and not chunks):
-        chunks.append((start, len(lines)))
-    elif start < len(lines) and chunks:  # a short rest belongs to the chunk before it
-        chunks[-1] = (chunks[-1][0], len(lines))
-    return chunks
+from reconspark.llm.staging import staged
+
+# A run within fewer than two lines is a passage from this size on, some 17 English words.
+LEAST_BYTES = 100
+
+LINE_END = re.compile(rb"\n")
+# A line's end, a full stop before white space, or a full stop of a script without spaces.
+SENTENCE_END = re.compile(rb"\n|\.[ \t]+|![ \t]+|\?[ \t]+|\xe3\x80\x82|\xef\xbc\x81|\xef\xbc\x9f")
+WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]")
+
+
+def _units(text: bytes, end: re.Pattern) -> list[tuple[int, int]]:
+    """Ranges between the matches of ``end`` that hold a word."""
+    found, start = [], 0
+    for stop in end.finditer(text):
+        last = stop.start() + len(stop[0].rstrip())
+        if WORD.search(text, start, last):
+            found.append((start, last))
+        start = stop.end()
+    if WORD.search(text, start):
+        found.append((start, len(text)))
+    return found
+
+
+def passages(text: bytes, least: int = LEAST_BYTES) -> list[tuple[int, int]]:
+    """Ranges of the runs of ``text`` to look up elsewhere, in order."""
+    lines = _units(text, LINE_END)
+    runs = {(a, d) for (a, _), (_, d) in zip(lines, lines[1:]) if d - a < least}
+    units, first = _units(text, SENTENCE_END), 0
+    for start, end in units:
+        # The runs that begin with the units before this one's shortest run, and end here for the first time.
+        while end - units[first][0] >= least:
+            runs.add((units[first][0], end))
+            first += 1
+            if units[first - 1][0] == start:
+                break
+        if first and end - units[first - 1][0] >= least:
+            runs.add((units[first - 1][0], end))
+    return sorted(runs)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for rank, key, text in zip(*(batch.column(i) for i in range(3)), strict=True):
-            lines, seen = text.as_py().split("\n"), set()
-            for start, end in line_chunks(lines):
-                if sum(bool(x) and not x.isspace() for x in lines[start:end]) >= MIN_LINES:
-                    body = "\n".join(lines[start:end])
-                    rows.append((rank.as_py(), key.as_py(), start, end, body in seen, body))
-                    seen.add(body)
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.string())
+        ranks, keys, places, again, digests = [], [], [], [], []
+        for rank, key, text in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+            text, kept = text.encode(), {}
+            for start, end in passages(text):
+                digest = blake2b(text[start:end], digest_size=16).digest()
+                # A run that overlaps the one before it, as in a line said three times, is no repeat of it.
+                again.append(kept.setdefault(digest, end) <= start)
+                places.append((start, end))
+                digests.append(digest)
+            ranks += [rank] * (len(places) - len(ranks))
+            keys += [key] * (len(places) - len(keys))
+        ends = np.array(places, np.int32).reshape(-1, 2)
+        halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-            names=["rank", "text_key", "first", "last", "again", "body"])
+            [pa.array(ranks, pa.int64()), pa.array(keys, pa.int64()), pa.array(ends[:, 0]), pa.array(ends[:, 1]),
+             pa.array(again, pa.bool_()), pa.array(halves[:, 0]), pa.array(halves[:, 1])],
+            names=["rank", "text_key", "first", "last", "again", "digest", "digest_end"])
+
+
+def without_ranges(text: bytes, ranges: list[tuple[int, int]]) -> bytes:
+    """``text`` without the given ranges, the white space between them, and the ends of lines left empty."""
+    merged = []
+    for start, end in sorted(ranges):
+        if merged and (start <= merged[-1][1] or text[merged[-1][1]:start].isspace()):
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    kept, at = [], 0
+    for start, end in merged:
+        while text[end:end + 1] in (b" ", b"\t"):
+            end += 1
+        if start == 0 or text[start - 1:start] == b"\n":
+            if end < len(text):
+                end += text[end:end + 1] == b"\n"
+            else:
+                start = max(start - 1, 0)
+        elif text[end:end + 1] in (b"", b"\n"):
+            start = len(text[:start].rstrip(b" \t"))
+        kept.append(text[at:start])
+        at = end
+    return b"".join(kept) + text[at:]
 
 
 @F.pandas_udf(StringType())
-def without_lines(texts, removed):
-    """Texts without the given ranges of lines, each written as first line and line after the last."""
+def without_passages(texts, removed):
+    """Texts without the given ranges of bytes, each written as first byte and byte after the last."""
     import pandas as pd
 
-    def rest(text: str, ranges) -> str:
-        lines = text.split("\n")
-        for part in sorted(ranges, key=lambda r: -r["first"]):
-            del lines[part["first"]:part["last"]]
-        return "\n".join(lines)
+    return pd.Series([t if r is None or t is None else
+                      without_ranges(t.encode(), [(x["first"], x["last"]) for x in r]).decode()
+                      for t, r in zip(texts, removed)], dtype=object)
 
-    return pd.Series([t if r is None or t is None else rest(t, r) for t, r in zip(texts, removed)], dtype=object)
 
-
-def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages taken out of ``text_col``; all rows and columns stay.
 
     The document with the smallest id keeps a passage, at its first place
     there; a null id comes last.  A document left with nothing has an empty
     text.  Rows that repeat both id and text count as one document.  Null
-    texts stay null, and texts of a single line never change.
+    texts stay null.
     """
     clean = F.coalesce(F.col(text_col), F.lit(""))
     rank, key = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)), F.xxhash64(clean)
-    chunks = (
+    runs = staged(
         docs.select(rank.alias("rank"), key.alias("text_key"), clean.alias("text"))
-        .filter(F.instr("text", "\n") > 0)
-        .mapInArrow(_cut, "rank long, text_key long, first int, last int, again boolean, body string")
-        .withColumns({"chunk": F.xxhash64("body"), "bytes": F.octet_length("body"), "sum": F.crc32("body")})
-    )
-    # Grouping by the passage itself compares bytes; copies are combined before the shuffle.
-    repeated = (
-        chunks.groupBy("chunk", "bytes", "sum", "body")
-        .agg(F.min("rank").alias("owner"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-        .select("chunk", "bytes", "sum", "owner")
-    )
-    removed = (
-        chunks.select("rank", "text_key", "first", "last", "again", "chunk", "bytes", "sum")
-        .join(repeated, ["chunk", "bytes", "sum"])
+        .mapInArrow(_cut, "rank long, text_key long, first int, last int, again boolean, digest long, digest_end long"),
+        "passages")
+    repeated = staged(
+        runs.groupBy("digest", "digest_end")
+        .agg(F.min("rank").alias("owner"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"),
+        "repeated-passages")
+    removed = staged(
+        runs.join(repeated, ["digest", "digest_end"])
         .filter("again or rank <> owner")
         .groupBy("rank", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("_removed"))
-        .select(F.col("rank").alias("_rank"), F.col("text_key").alias("_key"), "_removed")
-    )
+        .select(F.col("rank").alias("_rank"), F.col("text_key").alias("_key"), "_removed"),
+        "removed-passages")
     joined = docs.join(removed, (rank == F.col("_rank")) & (key == F.col("_key")), "left")
-    text = without_lines(F.col(text_col), F.col("_removed"))
+    text = without_passages(F.col(text_col), F.col("_removed"))
     return joined.select(*(text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, with repeated passages of several lines removed."""
-    return remove_repeated_chunks(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """All documents, with repeated passages removed."""
+    return remove_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))

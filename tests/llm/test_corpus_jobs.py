@@ -49,15 +49,38 @@ def test_chains_are_connected_without_all_pairs(spark):
 def test_repeated_passages_stay_in_the_first_document_only(spark):
     shared = "\n".join(prose(50 + i, 12) for i in range(30))
     texts = {1: prose(1, 60) + "\n" + shared, 2: "one more line\n" + shared + "\n" + prose(2, 60), 3: prose(3, 60), 4: None}
-    out = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(documents(spark, texts)).collect()}
+    out = {r.doc_id: r.text for r in line_chunks.remove_repeated_passages(documents(spark, texts)).collect()}
     assert out[1] == texts[1] and out[3] == texts[3] and out[4] is None
     assert prose(2, 60).split("\n")[2] in out[2]
     assert sum(line in out[2] for line in shared.split("\n")) <= 8
     odd = odd_documents(spark)
-    cleaned = line_chunks.remove_repeated_chunks(odd)
+    cleaned = line_chunks.remove_repeated_passages(odd)
     assert cleaned.columns == odd.columns and cleaned.count() == 13
 
 
+def test_short_repeated_passages_are_removed_whole(spark):
+    texts, short = {}, {}
+    for i in range(60):  # one long line, or two to five short ones
+        n = i % 5 + 1
+        short[i] = "\n".join(prose(1000 + 10 * i + j, 40 if n == 1 else 8, 40) for j in range(n))
+        for copy in (0, 1):
+            seed = 5000 + 100 * i + 10 * copy
+            texts[2 * i + copy] = "\n".join([prose(seed, 60), short[i], prose(seed + 1, 60)])
+    texts[500] = f"Before it. {short[0]}. After it."
+    texts[501] = f"Other words stand here. {short[0]}. And here."
+    out = {r.doc_id: r.text for r in line_chunks.remove_repeated_passages(documents(spark, texts)).collect()}
+    for i in range(60):
+        assert out[2 * i] == texts[2 * i]
+        assert out[2 * i + 1] == texts[2 * i + 1].replace(short[i] + "\n", "")
+    assert out[500] == texts[500] and out[501] == "Other words stand here. And here."
+
+
+def test_ranges_leave_no_gaps():
+    cut = line_chunks.without_ranges
+    assert cut(b"a\nb\nc", [(2, 3)]) == b"a\nc" and cut(b"a\nb\n\nc", [(2, 3), (5, 6)]) == b"a"
+    assert cut(b"a. b.\nc", [(3, 5)]) == b"a.\nc" and cut(b"a\nb", [(0, 1), (2, 3)]) == b""
+
+
 def test_rates_meet_the_target_mixture(spark):
     good, bad = lambda i: prose(i, 80), lambda i: " ".join(["awful"] * 8 + prose(i, 72).split())
     docs = documents(spark, {i: bad(i) if i % 3 == 0 else good(i) for i in range(120)} | {500: None})
