@@ -1,13 +1,12 @@
-"""Balanced sharding of linked documents by label propagation.
+"""Sharding of linked documents into equal parts that keep linked documents together.
 
 Documents that share a link key (here: equal texts) should land in one shard,
 as compression, deduplication and sampling within a shard gain from it, while
-all shards hold the same number of rows.  Every document starts in a shard of
-its own choosing by hash.  In each step the documents of a link group move
-towards the shard where most of the group already is, as far as that shard's
-quota allows.  At the end rows are numbered in the order of their shards and
-the numbering is cut into equal parts, which evens out what is left of the
-imbalance and cuts through few groups.
+all shards hold the same number of rows.  How groups fit into shards depends on
+their sizes only, and there are few different sizes, so the driver plans how
+many groups of each size a shard takes, largest first.  Groups larger than a
+shard get their places before all others.  Groups are then numbered within
+their size, and the number says which shard of the plan a group goes to.
 """
 
 from __future__ import annotations
@@ -15,76 +14,103 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reconspark.llm.staging import staged
+from reconspark.llm.staging import small_table, staged
 
 SHARDS = 16
-STEPS = 4
 # Ranges of rows that are numbered on their own; a bound on the table of their sizes, not on rows.
 RANGES = 4096
+# Parts by which the documents of one group are joined to its shard.
+PARTS = 16
+
+
+def _evenly(size: int, count: int, room: list[int]) -> list[int]:
+    """How many of ``count`` groups each shard takes so that the room left is as even as possible."""
+    low, high = 0, max(room)  # the least room left at which the groups taken are not more than there are
+    while low < high:
+        level = (low + high) // 2
+        if sum(max(0, r - level) // size for r in room) > count:
+            low = level + 1
+        else:
+            high = level
+    taken = [max(0, r - low) // size for r in room]
+    for _ in range(min(count - sum(taken), len(room))):
+        most = max(range(len(room)), key=lambda s: room[s] - taken[s] * size)
+        if room[most] - taken[most] * size >= size:
+            taken[most] += 1
+    return taken
+
+
+def _in_turn(size: int, count: int, room: list[int]) -> list[int]:
+    """How many of ``count`` groups each shard takes when shards are filled one after the other."""
+    taken = []
+    for r in room:
+        taken.append(min(count - sum(taken), r // size))
+    return taken
+
+
+def plan(sizes: dict[int, int], shards: int = SHARDS) -> tuple[dict[int, list[int]], list[int]]:
+    """For each group size, how many of the groups each shard takes; and each shard's places for loose rows.
+
+    ``sizes`` has the number of groups of each size.  Groups that the plan
+    leaves out are loose: those larger than a shard, and fewer than ``shards``
+    others, when no shard has room for one more of them.
+    """
+    total = sum(size * count for size, count in sizes.items())
+    full = [total // shards + (s < total % shards) for s in range(shards)]
+    large, room = sum(size * count for size, count in sizes.items() if size > full[0]), []
+    for places in full:
+        room.append(places - min(places, large))
+        large -= places - room[-1]
+    best = None
+    for choose in (_evenly, _in_turn):
+        left, taken = list(room), {}
+        for size in sorted((x for x in sizes if x <= full[0]), reverse=True):
+            taken[size] = choose(size, sizes[size], left)
+            left = [r - n * size for r, n in zip(left, taken[size])]
+        if best is None or sum(left) < sum(best[1]):
+            best = taken, left
+    taken, left = best
+    return taken, [places - r + rest for places, r, rest in zip(full, room, left)]
+
+
+def numbered(rows: DataFrame, kind: str, ranges: list[str], order: list[str]) -> DataFrame:
+    """``rows`` with ``place``, which counts from 0 without gaps within each ``kind``.
+
+    Rows are numbered within ``ranges`` of a kind and the ranges' sizes are
+    added up, so no task has to hold a whole kind.
+    """
+    before = Window.partitionBy(kind).orderBy(*ranges).rowsBetween(Window.unboundedPreceding, -1)
+    starts = staged(
+        rows.groupBy(kind, *ranges).agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"), "shard-ranges")
+    within = Window.partitionBy(kind, *ranges).orderBy(*order)
+    return (rows.join(F.broadcast(starts), [kind, *ranges])
+            .withColumn("place", F.col("_before") + F.row_number().over(within) - 1).drop("_before"))
 
 
-def _chance(*columns: str | Column) -> Column:
-    """A number in [0, 1) decided by the columns' values."""
-    return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / float(1 << 30)
+def _sums(counts: list[int]) -> list[int]:
+    return [sum(counts[:i + 1]) for i in range(len(counts))]
 
 
-def propagate(members: DataFrame, shards: int = SHARDS, steps: int = STEPS, slack: float = 0.02) -> DataFrame:
-    """``members`` (``link, size``: a group and its number of documents) with each part's ``label``.
+def _passed(place: Column, ends: list[Column]) -> Column:
+    """How many of the rising ``ends`` a place has reached: the part it is in."""
+    return F.size(F.filter(F.array(*ends), lambda end: end <= place))
 
-    A group counts per shard, never per document, so one group with a third of
-    all documents is ``shards`` rows at most.  Returns ``link, start, label,
-    n``: of the ``n`` documents of the group that began in shard ``start``,
-    all are now in ``label``.
-    """
-    parts = members.withColumn("label", F.col("start"))
-    total = members.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    quota = (1 + slack) * total / shards
-    for step in range(steps):
-        held = Window.partitionBy("link", "label")
-        wishes = staged(
-            parts.withColumn("held", F.sum("n").over(held))
-            .withColumn("best", F.max(F.struct("held", F.xxhash64("link", "label").alias("h"), "label"))
-                        .over(Window.partitionBy("link")))
-            .select("link", "start", "n", "label", F.col("best.label").alias("wish")),
-            "shard-wishes")
-        flows = wishes.groupBy("label", "wish").agg(F.sum("n").alias("n")).collect()  # shards**2 rows at most
-        stay, come, leave = [0] * shards, [0] * shards, [0] * shards
-        for f in flows:
-            if f["label"] == f["wish"]:
-                stay[f["label"]] += f["n"]
-            else:
-                leave[f["label"]] += f["n"]
-                come[f["wish"]] += f["n"]
-        # Share of the wishes for each shard that its quota has room for.
-        room = F.array(*(F.lit(min(1.0, max(0.0, quota - stay[s]) / max(come[s], 1))) for s in range(shards)))
-        moves = _chance("link", F.lit(step)) < F.get(room, F.col("wish"))
-        parts = wishes.withColumn("label", F.when(moves, F.col("wish")).otherwise(F.col("label"))).drop("wish")
-    return parts
-
-
-def even_cut(rows: DataFrame, order: list[str], spread: str, shards: int = SHARDS) -> DataFrame:
-    """``rows`` with ``shard`` and ``slot``: equal parts of the order by ``order``, numbered without gaps.
-
-    ``order`` starts with a column of few values.  Rows are numbered within
-    ranges of the order and the ranges' sizes are added up.  ``spread`` splits
-    a range when it holds a group larger than a range should be.
+
+def shard_groups(groups: DataFrame, shards: int = SHARDS) -> tuple[DataFrame, list[int]]:
+    """``groups`` (``link, n``: a group and its number of rows) with ``label``, and the places for loose rows.
+
+    The label is the shard of the whole group, or ``shards`` for a loose one.
     """
-    ranges = [order[0], "_range", spread]
-    sizes = rows.groupBy(*ranges).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*ranges).rowsBetween(Window.unboundedPreceding, -1)
-    starts = staged(
-        sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .withColumn("_total", F.sum("_n").over(Window.partitionBy())), "shard-ranges")
-    within = Window.partitionBy(*ranges).orderBy(*order[1:])
-    place = F.col("_before") + F.row_number().over(within) - 1
-    return (
-        rows.join(F.broadcast(starts), ranges)
-        .withColumn("_place", place)
-        .withColumn("shard", F.expr(f"int(_place * {shards} div _total)"))
-        # The first place of shard s is the smallest p with p * shards >= s * total.
-        .withColumn("slot", F.expr(f"_place - (shard * _total + {shards} - 1) div {shards}"))
-        .drop("_n", "_before", "_total", "_place")
-    )
+    sizes = {r["n"]: r["groups"] for r in groups.groupBy("n").agg(F.count(F.lit(1)).alias("groups")).collect()}
+    taken, loose = plan(sizes, shards)
+    ends = [_sums(taken.get(size, [0] * shards)) for size in sizes] or [[0] * shards]
+    columns = [f"_end{s}" for s in range(shards)]
+    plans = small_table(groups.sparkSession, n=list(sizes) or [0], **dict(zip(columns, map(list, zip(*ends)))))
+    placed = numbered(groups.withColumn("_range", F.pmod("link", F.lit(RANGES // shards))), "n", ["_range"], ["link"])
+    return (placed.join(F.broadcast(plans.withColumn("n", F.col("n").cast("long")).drop("id")), "n")
+            .withColumn("label", _passed(F.col("place"), [F.col(c) for c in columns]))
+            .drop("_range", "place", *columns)), loose
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text",
@@ -101,22 +127,32 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id
         docs.select(F.col(id_col).alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
                     F.crc32(text.cast("binary")).alias("text_crc32"),
                     (F.xxhash64(text) if link is None else F.xxhash64(link)).alias("link"))
-        .withColumn("start", F.pmod(F.hash("doc_id", "link"), F.lit(shards))),
+        .withColumn("deal", F.pmod(F.hash("doc_id", "link"), F.lit(PARTS))),
         "shard-links")
-    groups = linked.groupBy("link", "start").agg(F.count(F.lit(1)).alias("n"))
-    labels = propagate(groups, shards).select(
-        "link", "start", "label", F.sum("n").over(Window.partitionBy("link")).alias("group_size"))
-    total = linked.count()
+    groups = staged(linked.groupBy("link").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_or(F.expr("shiftleft(1, deal)")).alias("deals")), "shard-groups")
+    labels, loose = shard_groups(groups, shards)
+    labels = labels.select("link", "label", F.col("n").alias("group_size"), F.explode(F.filter(
+        F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda d: F.getbit("deals", d) == 1)).alias("deal"))
+    total = max(linked.count(), 1)
     # A group above the size of a range is split into that many more.
-    deal = F.when(F.col("group_size") * RANGES > total, F.pmod(
-        F.xxhash64("doc_id", "size"), F.ceil(F.col("group_size") * RANGES / F.lit(max(total, 1))))).otherwise(0)
+    part = F.when(F.col("group_size") * RANGES > total, F.pmod(
+        F.xxhash64("doc_id", "size"), F.ceil(F.col("group_size") * RANGES / F.lit(total)))).otherwise(0)
     labelled = staged(
-        linked.join(labels, ["link", "start"])
-        .withColumn("_range", F.pmod("link", F.lit(RANGES // shards)))
-        .withColumn("_part", deal),
+        linked.join(labels, ["link", "deal"])
+        # The rows of a loose group follow each other, so that it takes few shards.
+        .withColumn("_range", F.when(F.col("label") == shards, F.col("link")).otherwise(F.pmod("link", F.lit(RANGES // shards))))
+        .withColumn("_part", part),
         "shard-labels")
-    return even_cut(labelled, ["label", "link", "doc_id"], "_part", shards).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    rows = numbered(labelled, "label", ["_range", "_part"], ["link", "doc_id"])
+    # Loose rows take the places behind the whole groups of each shard, shard after shard.
+    whole = [total // shards + (s < total % shards) - n for s, n in enumerate(loose)]
+    shift = [w - end + n for w, end, n in zip(whole, _sums(loose), loose)]
+    is_loose = F.col("label") == shards
+    shard = F.when(is_loose, _passed(F.col("place"), [F.lit(end) for end in _sums(loose)])).otherwise(F.col("label"))
+    return rows.withColumn("shard", shard.cast("int")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
+        (F.col("place") + F.when(is_loose, F.get(F.array(*map(F.lit, shift)), F.col("shard"))).otherwise(0)).alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
 
 

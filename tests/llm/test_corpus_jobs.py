@@ -122,6 +122,27 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark):
     assert sharding.shard_documents(odd_documents(spark)).count() == 13
 
 
+def test_small_groups_stay_whole_beside_a_large_one(spark):
+    for large in (40, 700):
+        docs = documents(spark, [(i, "hot") for i in range(large)] + [(1000 + i, f"pair {i // 2}") for i in range(900)]
+                         + [(2000 + i, f"single {i}") for i in range(400)])
+        rows = sharding.shard_documents(docs).collect()
+        shards, spread = {}, {}
+        for r in rows:
+            shards.setdefault(r.shard, []).append(r.slot)
+            spread.setdefault(r.text_crc32, set()).add(r.shard)
+        assert len(rows) == 1300 + large and max(map(len, shards.values())) - min(map(len, shards.values())) <= 1
+        assert all(sorted(s) == list(range(len(s))) for s in shards.values())
+        assert [len(s) for s in spread.values() if len(s) > 1] == ([] if large == 40 else [6])
+
+
+def test_groups_are_split_only_when_none_fits_whole():
+    taken, loose = sharding.plan({3: 2, 2: 3}, 2)
+    assert loose == [0, 0] and {size: sum(n) for size, n in taken.items()} == {3: 2, 2: 3}
+    taken, loose = sharding.plan({2: 3}, 2)
+    assert sum(loose) == 2 and sum(taken[2]) == 2
+
+
 def test_model_beats_word_frequencies_on_held_out_text(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     rows = language_model.score_texts(docs, F.col("doc_id") % 7 == 2).filter("held_out").collect()
