@@ -4,7 +4,8 @@ Hosts with allowed pages are trusted seeds, hosts with blocked pages are
 distrusted seeds.  Trust flows along links from the trusted seeds, distrust
 flows against them from the blocked ones: who links to a bad host is suspect.
 Both are personalised PageRanks over host edges.  A page that no rule covers is
-blocked when its host collects clearly more distrust than trust.
+blocked when its host collects clearly more distrust than trust, and much of it
+for the number of its pages: a few blocked pages say little about a large host.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ DAMPING = 0.85
 STEPS = 12
 # A host is blocked when its distrust is over this many times its trust.
 DISTRUST_RATIO = 2.0
+# and over this many blocked pages for each of its pages.
+LEAST_DISTRUST = 0.5
+# A page that is not blocked counts as this part of an allowed one.
+UNBLOCKED_TRUST = 0.25
 
 HREF = r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""
 
@@ -98,6 +103,19 @@ def propagate(edges: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: f
         F.coalesce(F.sum(F.when(~F.col("good"), F.col("rank"))), F.lit(0.0)).alias("distrust"))
 
 
+def suspect(allowed: int, blocked: int, ratio: float = DISTRUST_RATIO, least: float = LEAST_DISTRUST) -> Column:
+    """Whether a host with ``pages, allowed, blocked, trust, distrust`` is blocked.
+
+    Trust and distrust are shares of all ``allowed`` and all ``blocked`` pages,
+    so they are weighed as numbers of pages.  A host's own pages count in full, also
+    where links have passed on a part of what they are worth.
+    """
+    good = F.greatest("allowed", F.coalesce("trust", F.lit(0.0)) * allowed)
+    bad = F.greatest("blocked", F.coalesce("distrust", F.lit(0.0)) * blocked)
+    unblocked = F.col("pages") - F.col("blocked")
+    return (bad > least * F.col("pages")) & (bad > ratio * (good + UNBLOCKED_TRUST * unblocked))
+
+
 def judge_urls(pages: DataFrame, rules=None, ratio: float = DISTRUST_RATIO) -> DataFrame:
     """``page_id, host, path, rule, verdict, trust, distrust`` of every row with ``page_id, url, html``.
 
@@ -108,18 +126,19 @@ def judge_urls(pages: DataFrame, rules=None, ratio: float = DISTRUST_RATIO) -> D
     host, path = url_parts(F.col("url"))
     parted = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
     ruled = parted.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
-    by_host = ruled.filter("host <> ''").groupBy("host").agg(
+    by_host = staged(ruled.filter("host <> ''").groupBy("host").agg(
+        F.count(F.lit(1)).alias("pages"),
         F.count_if(F.col("found.verdict") == "allow").alias("allowed"),
-        F.count_if(F.col("found.verdict") == "block").alias("blocked"))
+        F.count_if(F.col("found.verdict") == "block").alias("blocked")), "host-pages")
     sums = by_host.agg(F.sum("allowed").alias("a"), F.sum("blocked").alias("b")).first()
     seeds = by_host.select("host", (F.col("allowed") / F.lit(float(sums["a"] or 1))).alias("trust"),
                            (F.col("blocked") / F.lit(float(sums["b"] or 1))).alias("distrust"))
     ranks = propagate(staged(host_edges(parted), "host-edges"), seeds)
-    suspect = F.coalesce(F.col("distrust") > ratio * F.col("trust"), F.lit(False))
+    judged = by_host.join(ranks, "host", "left").withColumn("suspect", suspect(sums["a"] or 0, sums["b"] or 0, ratio))
     return (
-        ruled.drop("html").join(ranks, "host", "left")
+        ruled.drop("html").join(judged.select("host", "trust", "distrust", "suspect"), "host", "left")
         .select("page_id", "host", "path", "found.rule",
-                F.coalesce("found.verdict", F.when(suspect, "block").otherwise("allow")).alias("verdict"),
+                F.coalesce("found.verdict", F.when(F.col("suspect"), "block").otherwise("allow")).alias("verdict"),
                 F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"))
     )
 

@@ -106,6 +106,15 @@ def test_rules_then_trust_judge_urls(spark):
     assert (out[7].host, out[7].path, out[7].rule) == ("", "", None) and out[10].trust > 0
 
 
+def test_few_blocked_pages_do_not_block_a_large_host(spark):
+    rows = [(i, f"http://large.net/{'es' if i == 0 else 'news'}/{i}", "") for i in range(50)]
+    rows += [(100 + i, f"http://bad.net/{'news' if i == 0 else 'es'}/{i}", "") for i in range(50)]
+    out = {r.page_id: r.verdict for r in url_trust.judge_urls(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [i for i in range(50) if out[i] == "block"] == [0]
+    assert all(out[100 + i] == "block" for i in range(50))
+
+
 def test_shards_are_even_gapless_and_keep_copies_together(spark):
     docs = documents(spark, [(i, prose(i % 150, 20)) for i in range(600)] + [(1000 + i, "hot") for i in range(300)])
     rows = sharding.shard_documents(docs).collect()
