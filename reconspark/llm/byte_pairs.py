@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 # How byte-level tokenizers split a text into words.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Outside these characters, letters and numbers depend on the Unicode version, so the tokenizer's own splitter is asked.
-UNSETTLED = re.compile(r"[^\x00-ԯ -⁯]")
+UNSETTLED = re.compile(r"[^\x00-\u052f\u2000-\u206f]")
 
 NEVER = 1 << 62
-REMEMBERED_WORDS = 1_000_000
-REMEMBERED_PAIRS = 4_000_000
+# What an encoder remembers takes about 150 MB at most.
+REMEMBERED_WORDS = 400_000
+REMEMBERED_PAIRS = 400_000
 LONGEST_REMEMBERED = 64
-BATCH_IDS = 4_000_000
+# Ids after which a batch of rows is handed on.
+BATCH_IDS = 1_000_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -43,35 +45,43 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def token_strings(spec: dict) -> dict[int, bytes]:
+    """The bytes of every token of a byte-level tokenizer file, by id."""
+    as_byte = byte_characters()
+    return {i: bytes(as_byte[c] for c in t) for t, i in spec["model"]["vocab"].items()} | {
+        t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
+def read_file(path: str) -> dict:
+    with open(path, encoding="utf-8") as f:
+        return json.load(f)
+
+
 class PrefixEncoder:
     """Token ids of texts for a byte-level BPE file of the tokenizers library."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
+        spec = read_file(path)
         model, splitter = spec["model"], spec["pre_tokenizer"] or {}
         if (model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space")
                 or spec["normalizer"] or model.get("ignore_merges")
                 or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"])):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         self.path = path
-        as_byte = byte_characters()
-        self.vocabulary = model["vocab"]
-        self.token_bytes = {i: bytes(as_byte[c] for c in t) for t, i in self.vocabulary.items()}
+        vocabulary, self.added = model["vocab"], {t["content"]: t["id"] for t in spec["added_tokens"]}
         # Pair of ids -> rank of its merge, and the parts of each merged token.
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            a, b = self.vocabulary[left], self.vocabulary[right]
+            a, b = vocabulary[left], vocabulary[right]
             self.rank[a, b] = rank
-            self.parts.setdefault(self.vocabulary[left + right], (a, b, rank))
+            self.parts.setdefault(vocabulary[left + right], (a, b, rank))
         self.endings = ahocorasick.Automaton()
-        for i, token in self.token_bytes.items():
-            self.endings.add_word(token.decode("latin-1"), (i, len(token)))
+        for i, token in token_strings(spec).items():
+            if i not in self.added.values():
+                self.endings.add_word(token.decode("latin-1"), (i, len(token)))
         self.endings.make_automaton()
-        self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.token_bytes |= {i: t.encode() for t, i in self.added.items()}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.added else None
         self.words: dict[str, bytes] = {}
@@ -163,16 +173,15 @@ def encoder(path: str) -> PrefixEncoder:
     return PrefixEncoder(path)
 
 
-def _fitting(sizes: list[int]) -> Iterator[slice]:
-    """Runs of rows with about ``BATCH_IDS`` ids each, so that no Arrow batch grows too large."""
-    first = total = 0
-    for i, size in enumerate(sizes):
-        if total and total + size > BATCH_IDS:
-            yield slice(first, i)
-            first, total = i, 0
-        total += size
-    if first < len(sizes):
-        yield slice(first, len(sizes))
+@functools.cache
+def decoder(path: str) -> dict[int, bytes]:
+    """The bytes of every token, read once in each Python worker."""
+    return token_strings(read_file(path))
+
+
+def _lists(ids: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,11 +196,13 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = encoder(tokenizer_path)
         for batch in batches:
-            ids = [ids_of(text.as_py() or "") for text in batch.column(1)]
-            for part in _fitting([len(i) // 4 for i in ids]):
-                ends = np.cumsum([0, *(len(i) // 4 for i in ids[part])], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids[part]), "<i4")))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part], lists], names=["doc_id", "ids"])
+            ids, first, held = [], 0, 0
+            for row, text in enumerate(batch.column(1), 1):
+                ids.append(ids_of(text.as_py() or ""))
+                held += len(ids[-1]) // 4
+                if held >= BATCH_IDS or row == batch.num_rows:
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[first:row], _lists(ids)], names=["doc_id", "ids"])
+                    ids, first, held = [], row, 0
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
         encode, "doc_id long, ids array<int>")
@@ -205,7 +216,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = encoder(tokenizer_path).token_bytes.__getitem__
+        bytes_of = decoder(tokenizer_path).__getitem__
         for batch in batches:
             texts = [b"".join(map(bytes_of, ids.values.to_numpy().tolist() if ids.is_valid else ())).decode(errors="replace")
                      for ids in batch.column(1)]

@@ -4,7 +4,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from reconspark.llm.byte_pairs import PrefixEncoder, decode_ids, default_tokenizer, document_encodings, encode_texts
+from reconspark.llm.byte_pairs import PrefixEncoder, decode_ids, decoder, default_tokenizer, document_encodings, encode_texts
 
 from .corpus import documents, odd_documents, prose
 
@@ -16,7 +16,7 @@ def tokenizer():
 
 def test_words_equal_the_merging_encoder(tokenizer):
     encoder, r = PrefixEncoder(default_tokenizer()), random.Random(5)
-    tokens = [t for t in encoder.token_bytes.values() if t.isalpha()]
+    tokens = [t for t in decoder(default_tokenizer()).values() if t.isalpha()]
     words = ["".join(r.choice("aeioubtnsr") for _ in range(r.randint(1, 30))) for _ in range(3000)]
     words += [b"".join(r.choices(tokens, k=r.randint(2, 5))).decode() for _ in range(3000)]
     words += [c * n for c in "aeg=-" for n in range(1, 80)] + ["ab" * 40, "the" * 40, "x" * 20_000]
