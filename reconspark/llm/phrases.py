@@ -35,7 +35,7 @@ REPORTED = 2000
 SCORE_SCALE = 2_000_000
 
 # Text that is cut into words at once; documents are not divided, so a longer one is taken alone.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 SEGMENT = 1 << 20
 # Bits in a filter for each frequent code, and in the largest filter (32 MB).
 BITS_PER_CODE = 32
@@ -97,12 +97,13 @@ def _lang_code(lang: str) -> np.uint64:
     return range_hashes(np.frombuffer(lang.encode() + b"\n", np.uint8), np.array([0]), np.array([len(lang.encode()) + 1]))[0]
 
 
-RELATION = "lang string, n long, places binary, codes binary"
+# Places are stored as steps from one to the next; only a step of 1, to an adjacent place, has to be exact.
+RELATION = "lang string, n long, steps binary, codes binary"
 
 
 def _row(lang: str, n: int, places: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"lang": [lang], "n": [n], "places": [places.astype("<i8").tobytes()],
-                                       "codes": [codes.tobytes()]})
+    steps = np.minimum(np.diff(places, prepend=-1), 255).astype(np.uint8)
+    return pa.RecordBatch.from_pydict({"lang": [lang], "n": [n], "steps": [steps.tobytes()], "codes": [codes.tobytes()]})
 
 
 def word_relation(docs: DataFrame) -> DataFrame:
@@ -118,8 +119,9 @@ def word_relation(docs: DataFrame) -> DataFrame:
 
 def _relation_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for lang, places, codes in zip(batch["lang"], batch["places"], batch["codes"], strict=True):
-            yield lang.as_py(), np.frombuffer(places.as_py(), "<i8"), np.frombuffer(codes.as_py(), np.uint64)
+        for lang, steps, codes in zip(batch["lang"], batch["steps"], batch["codes"], strict=True):
+            places = np.cumsum(np.frombuffer(steps.as_py(), np.uint8), dtype=np.int64)
+            yield lang.as_py(), places, np.frombuffer(codes.as_py(), np.uint64)
 
 
 def _next(places, codes, bits):
