@@ -12,10 +12,11 @@ from reconspark.jobs import common
 from reconspark.jobs.oracle_sql import BOTH_CTE
 from reconspark.jobs.reconciliation import PUBLISHED_DETAIL, SOURCE_DETAIL
 from reconspark.operators import paging
-from reconspark.operators.conform import rejected_rows
+from reconspark.operators.conform import conform_published, conform_source, rejected_rows
 from reconspark.plans import validation as v
 from reconspark.session import work_path
 from reconspark.sinks.delimited import path_exists, write_delimited
+from reconspark.sinks.history import FindingsHistory
 from reconspark.sources import tables
 
 REPORT_FORMAT = "F-523"
@@ -32,24 +33,38 @@ def _is_business_day(spark, data_dir, day) -> bool:
 
 
 def _staged_sides(spark, data_dir, folder):
-    """Type both sides once and stage them as Parquet in the run's folder.
+    """Both typed sides, staged once as Parquet, and how many rows of each were rejected.
 
-    Every finding then reads the staged copies: the portal's JSON is parsed
-    once, and the run's lineage is cut at a shared, durable table.
+    Every finding reads the staged copies: the portal's JSON is parsed once,
+    and the run's lineage is cut at a shared, durable table.  Key values are
+    kept as delivered too, for the owners of rejected rows.
     """
     # A page that could not be read fails the run before anything is written.
     paging.require_all_read(tables.portal_pages(spark, data_dir))
-    common.source(spark, data_dir).write.mode("overwrite").parquet(f"{folder}/staged/source")
-    common.published(spark, data_dir).write.mode("overwrite").parquet(f"{folder}/staged/published")
-    return (spark.read.parquet(f"{folder}/staged/source"), spark.read.parquet(f"{folder}/staged/published"))
+    reports = tables.trust_reports(spark, data_dir).withColumns(
+        {"raw_cut_date": F.col("cut_date"), "raw_business_id": F.col("business_id")})
+    records = common.records(spark, data_dir).withColumns(
+        {"raw_cut_date": F.col("cutoff_date"), "raw_business_id": F.col("business_code")})
+    raw = ("raw_cut_date", "raw_business_id")
+    src, in_source = v.stage_side(conform_source(reports, extra=raw), "source", folder)
+    pub, in_published = v.stage_side(conform_published(records, extra=raw), "published", folder)
+    return src, pub, in_source | in_published
 
 
-def _write_run_findings(src, pub, run, folder) -> None:
-    """Write all findings of a run; those of an earlier attempt are replaced, emptied ones too."""
-    findings = v.run_findings(src, pub, run, SOURCE_DETAIL, PUBLISHED_DETAIL)
-    for name, table in findings.tables.items():
-        write_delimited(table, f"{folder}/findings/{name}", partition_by=("finding",))
-    findings.reconciliation.unpersist()
+def _judge_into_files(src, pub, run, folder) -> dict[str, int]:
+    """Judge a run and write its findings as delimited text; an earlier attempt's are replaced, emptied ones too."""
+
+    def write(name, table):
+        named = table.withColumn("finding", F.concat("finding", F.lit(f"_{run.run_date.isoformat()}")))
+        write_delimited(named, f"{folder}/findings/{name}", partition_by=("finding",))
+
+    return v.judge(src, pub, run, SOURCE_DETAIL, PUBLISHED_DETAIL, folder, write)
+
+
+def finding_path(folder: str, run: v.Run, finding: str) -> str:
+    """Folder with the text files of one finding; it exists only when the finding has rows."""
+    table = {"missing_in_published": "source", "mismatch_rows_source": "source", "gaps_since": "gaps"}.get(finding, "published")
+    return f"{folder}/findings/{table}/finding={finding}_{run.run_date.isoformat()}"
 
 
 def validate_sources(spark: SparkSession, data_dir: str, run_date=common.RUN_DATE,
@@ -59,26 +74,22 @@ def validate_sources(spark: SparkSession, data_dir: str, run_date=common.RUN_DAT
 
     Skips (empty summary) when the run date is a weekend or holiday.  Writes,
     below ``output_root`` (a fresh folder under the shared checkpoint folder
-    by default): rejected rows per side, each non-empty finding as
-    pipe-delimited text, and the summary.  A rerun of the same day replaces
-    that day's summary and findings.
+    by default): rejected rows per side with their key values as delivered,
+    each non-empty finding as pipe-delimited text, and the summary.  A rerun of
+    the same day replaces that day's summary and findings.
     """
     run_date = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
     if not _is_business_day(spark, data_dir, run_date):
-        return spark.createDataFrame([], v.SUMMARY_SCHEMA).drop("run_id")
+        return spark.createDataFrame([], v.SUMMARY_SCHEMA)
     run = _run(spark, data_dir, run_date, history_start, gap_since, lag_days)
     root = output_root or work_path(spark, "validation")
     folder = v.run_folder(root, REPORT_FORMAT, run.run_date, MONTH_NAMES)
-    src, pub = _staged_sides(spark, data_dir, folder)
-
-    summary = v.summarize_runs(src, pub, [run]).drop("run_id")
-    summary.write.mode("overwrite").parquet(f"{folder}/summary")
-    written = spark.read.parquet(f"{folder}/summary")
-
+    src, pub, rejected = _staged_sides(spark, data_dir, folder)
     rejected_rows(src, "source").write.mode("overwrite").parquet(f"{folder}/rejected/source")
     rejected_rows(pub, "published").write.mode("overwrite").parquet(f"{folder}/rejected/published")
-    _write_run_findings(src, pub, run, folder)
-    return written.select("run_date", "period_start", "period_end", "finding", "n_rows")
+    figures = rejected | _judge_into_files(src, pub, run, folder)
+    v.summary(spark, run, figures).write.mode("overwrite").parquet(f"{folder}/summary")
+    return spark.read.schema(v.SUMMARY_SCHEMA).parquet(f"{folder}/summary")
 
 
 VALIDATE_SOURCES_SQL = BOTH_CTE + """,
@@ -113,13 +124,9 @@ def write_findings(spark: SparkSession, data_dir: str, run_date=common.RUN_DATE,
     run = _run(spark, data_dir, run_date, history_start, gap_since, lag_days)
     root = output_root or work_path(spark, "findings")
     folder = v.run_folder(root, REPORT_FORMAT, run.run_date, MONTH_NAMES)
-    src, pub = _staged_sides(spark, data_dir, folder)
-    sizes = {
-        r["finding"]: r["n_rows"]
-        for r in v.summarize_runs(src, pub, [run]).where(F.col("finding").isin(list(v.FINDINGS))).collect()
-    }
-    _write_run_findings(src, pub, run, folder)
-    report = [(name, int(sizes.get(name, 0)), path_exists(spark, v.finding_path(folder, run, name))) for name in v.FINDINGS]
+    src, pub, _ = _staged_sides(spark, data_dir, folder)
+    figures = _judge_into_files(src, pub, run, folder)
+    report = [(name, figures[name], path_exists(spark, finding_path(folder, run, name))) for name in v.FINDINGS]
     return spark.createDataFrame(report, "finding string, n_rows bigint, written boolean")
 
 
@@ -128,43 +135,39 @@ WHERE finding IN ('missing_in_published', 'missing_in_source', 'mismatch_rows_so
                   'gaps_since')"""
 
 
+def _requested_runs(spark, data_dir, first_day, last_day) -> list[v.Run]:
+    """Run requests for business days of a range, in the order they were made."""
+    log = tables.run_log(spark, data_dir).where(F.col("run_date").between(F.lit(first_day), F.lit(last_day)))
+    requests = log.select("run_id", "run_date", "requested_at", "history_start", "gap_since", "lag_days").collect()
+    if not requests:
+        return []
+    cal = common.calendar_around(spark, data_dir, *(r["run_date"] for r in requests), margin_days=60)
+    return [
+        v.Run(int(r["run_id"]), r["run_date"], r["history_start"],
+              cal.nth_business_day_before(r["run_date"], int(r["lag_days"])), r["gap_since"])
+        for r in sorted(requests, key=lambda r: (r["requested_at"], r["run_id"])) if cal.is_business_day(r["run_date"])
+    ]
+
+
 def findings_history(spark: SparkSession, data_dir: str, first_day=dt.date(2026, 11, 23),
                      last_day=dt.date(2026, 12, 4), history_root: str | None = None) -> DataFrame:
     """Process the run requests of a date range in request order into one findings history.
 
-    The history is a Parquet table partitioned by report format, year, month
-    and day.  Each request overwrites its own day's partition, even when it
-    finds nothing, so a restart of the day replaces the earlier attempt and a
-    stopped run leaves no partial rows (files are committed at job end).
-    Every request's figures come from one shared pass over the inputs.
+    The history keeps each run's figures and the detail rows of its findings
+    (see :class:`~reconspark.sinks.history.FindingsHistory`).  A second request
+    of a day replaces both.  The inputs are typed once for all requests.
     """
-    root = history_root or work_path(spark, "findings-history")
-    log = tables.run_log(spark, data_dir).where(F.col("run_date").between(F.lit(first_day), F.lit(last_day)))
-    requests = log.select("run_id", "run_date", "requested_at", "history_start", "gap_since", "lag_days").collect()
-    if requests:
-        lo = min(r["run_date"] for r in requests)
-        hi = max(r["run_date"] for r in requests)
-        cal = common.calendar_around(spark, data_dir, lo, hi, margin_days=60)
-        flags = {r["calendar_day"]: r["is_business_day"]
-                 for r in cal.df.where(F.col("calendar_day").between(F.lit(lo), F.lit(hi))).collect()}
-    else:
-        cal, flags = None, {}
-    runs = []
-    for r in sorted(requests, key=lambda r: (r["requested_at"], r["run_id"])):
-        if not flags.get(r["run_date"], False):
-            continue
-        settled_end = cal.nth_business_day_before(r["run_date"], int(r["lag_days"]))
-        runs.append(v.Run(int(r["run_id"]), r["run_date"], r["history_start"], settled_end, r["gap_since"]))
+    history = FindingsHistory(spark, history_root or work_path(spark, "findings-history"))
+    runs = _requested_runs(spark, data_dir, first_day, last_day)
     if runs:
-        summary = v.summarize_runs(common.source(spark, data_dir), common.published(spark, data_dir), runs)
-        summary = summary.persist()
-        for run in runs:
-            day = summary.where(F.col("run_id") == run.run_id).where(F.col("n_rows") > 0)
-            day.select("run_id", "run_date", "finding", "n_rows").write.mode("overwrite").parquet(
-                f"{root}/format={REPORT_FORMAT}/year={run.run_date.year}/month={run.run_date.month}"
-                f"/day={run.run_date.day}"
-            )
-        summary.unpersist()
-    if not runs:
-        return spark.createDataFrame([], "run_date date, finding string, n_rows bigint")
-    return spark.read.parquet(root).select("run_date", "finding", "n_rows")
+        folder = work_path(spark, "history-run")
+        src, pub, rejected = _staged_sides(spark, data_dir, folder)
+    for run in runs:
+        attempt = history.new_attempt()
+
+        def write(name, table, run=run, attempt=attempt):
+            history.write(name, table, REPORT_FORMAT, run.run_date, attempt)
+
+        figures = v.judge(src, pub, run, SOURCE_DETAIL, PUBLISHED_DETAIL, f"{folder}/{attempt}", write)
+        history.commit(REPORT_FORMAT, run.run_date, run.run_id, attempt, rejected | figures)
+    return history.figures()

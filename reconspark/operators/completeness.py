@@ -55,21 +55,18 @@ def gap_runs(source: DataFrame) -> DataFrame:
     )
 
 
-def missing_dates(source: DataFrame, since=None) -> DataFrame:
-    """One row per business and calendar day inside its span with no row.
+def report_holes(source: DataFrame) -> DataFrame:
+    """Per hole in a business's series, the reported days around it, with the business's span and reported days."""
+    return _with_span_and_next(reported_days(source)).where(F.datediff("next_date", "cut_date") > 1)
 
-    ``since`` keeps only missing days on or after that date; spans and counts
-    still describe the whole history, because the cut is applied after the
-    holes are found, never to the input.
-    """
-    holes = _with_span_and_next(reported_days(source)).where(
-        F.datediff("next_date", "cut_date") > 1
-    )
+
+def days_of_holes(holes: DataFrame, since=None) -> DataFrame:
+    """One row per missing day of the given holes, on or after ``since`` if given."""
     lo = F.date_add("cut_date", 1)
     if since is not None:
         lo = F.greatest(lo, F.lit(since).cast("date"))
         holes = holes.where(F.date_sub("next_date", 1) >= F.lit(since).cast("date"))
-    out = holes.select(
+    return holes.select(
         "business_id",
         "first_date",
         "last_date",
@@ -77,7 +74,16 @@ def missing_dates(source: DataFrame, since=None) -> DataFrame:
         "reported_days",
         F.explode(F.sequence(lo, F.date_sub("next_date", 1))).alias("missing_date"),
     )
-    return out
+
+
+def missing_dates(source: DataFrame, since=None) -> DataFrame:
+    """One row per business and calendar day inside its span with no row.
+
+    ``since`` keeps only missing days on or after that date; spans and counts
+    still describe the whole history, because the cut is applied after the
+    holes are found, never to the input.
+    """
+    return days_of_holes(report_holes(source), since)
 
 
 def reporting_coverage(source: DataFrame) -> DataFrame:

@@ -1,101 +1,92 @@
 """Offset paging of the portal API, resolved over the stored responses.
 
-A request (dataset, period, offset) is answered by its responses; failures
-are retried, so the first successful response with a readable body is the
-page.  Paging starts at offset 0, advances by the records received, and
-stops at the first empty array; a short page does not stop it.  Each
-(dataset, period) is one ordered window over its pages (pages, not records),
-so the chain is checked without any driver-side loop.
+A request (dataset, period, offset) is answered by its responses; one succeeds
+when its status is 200 and its body is a JSON array, and the first that does is
+the page.  Paging starts at offset 0, advances by the records received and
+stops at the first empty page; a short page does not stop it.  Pages at offsets
+that this never asks for are not used.  The chain is followed on a few narrow
+columns per page, one series at a time.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reconspark.sources.portal import record_count
+from reconspark.session import work_path
+from reconspark.sources.portal import SERIES as GROUP
+from reconspark.sources.portal import without_pages
 
-GROUP = ("resource_id", "period_start", "period_end")
+CHAIN = ("resource_id string, period_start date, period_end date, page_offset long, page_id long, n_records long, "
+         "complete boolean")
+
+
+def _measured(responses: DataFrame) -> DataFrame:
+    """Every response without its body, with the records in it; null when it did not succeed."""
+    return responses.select(
+        *GROUP, "page_offset", "page_limit", "page_id", "fetched_at", "http_status",
+        F.when(F.col("http_status") == 200, F.json_array_length("body")).cast("long").alias("n_records"))
 
 
 def _page_table(responses: DataFrame) -> DataFrame:
-    """One row per requested offset: its usable page (if any) and response tallies."""
-    ok = (F.col("http_status") == 200) & record_count("body").isNotNull()
-    rank = F.struct(F.col("fetched_at"), F.col("page_id"))
-    return responses.groupBy(*GROUP, "page_offset").agg(
+    """One row per offset: its page (null ``page_id`` when no response succeeded) and response tallies."""
+    ok = F.col("n_records").isNotNull()
+    page = F.min(F.when(ok, F.struct("fetched_at", "page_id", "n_records")))
+    return _measured(responses).groupBy(*GROUP, "page_offset").agg(
         F.count(F.lit(1)).alias("n_responses"),
         F.count_if(F.col("http_status") != 200).alias("n_failed"),
         F.count_if(F.col("http_status") == 200).alias("n_success"),
-        F.min_by(F.when(ok, F.col("body")), F.when(ok, rank)).alias("body"),
-        F.max(F.when(ok, F.lit(True))).alias("usable"),
         F.first("page_limit", ignorenulls=True).alias("page_limit"),
-    ).withColumn("n_records", record_count("body"))
-
-
-def resolve_paging(responses: DataFrame) -> DataFrame:
-    """Pages on the paging chain of each (dataset, period), with ``complete`` per group.
-
-    Adds ``on_chain`` (the page is requested when paging from offset 0) and
-    ``group_complete`` (an empty array ends the chain).
-    """
-    pages = _page_table(responses).where(F.col("usable"))
-    ordered = Window.partitionBy(*GROUP).orderBy("page_offset")
-    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    prev_end = F.lag(F.col("page_offset") + F.col("n_records")).over(ordered)
-    link_ok = F.when(prev_end.isNull(), F.col("page_offset") == 0).otherwise(F.col("page_offset") == prev_end)
-    linked = pages.withColumn("__broken", (~link_ok).cast("int"))
-    chained = linked.withColumn("__broken_upto", F.sum("__broken").over(upto)).withColumn(
-        "__empty_before", F.coalesce(F.sum((F.col("n_records") == 0).cast("int")).over(before), F.lit(0))
-    )
-    on_chain = (F.col("__broken_upto") == 0) & (F.col("__empty_before") == 0)
-    out = chained.withColumn("on_chain", on_chain)
-    whole = Window.partitionBy(*GROUP)
-    return out.withColumn(
-        "group_complete",
-        F.coalesce(F.max(F.when(F.col("on_chain") & (F.col("n_records") == 0), F.lit(True))).over(whole), F.lit(False)),
-    ).drop("__broken", "__broken_upto", "__empty_before")
-
-
-def require_all_read(responses: DataFrame) -> None:
-    """Raise if a requested page has no successful response, before anything is made of the others."""
-    unread = (
-        responses.groupBy(*GROUP, "page_offset").agg(F.count_if(F.col("http_status") == 200).alias("n"))
-        .where("n = 0").first()
-    )
+        page.alias("page"),
+    ).select("*", "page.page_id", "page.n_records").drop("page")
+
+
+def _follow(pages: pd.DataFrame) -> pd.DataFrame:
+    """The pages of one series that paging from offset 0 asks for, or the first one that it cannot get."""
+    pages = pages.sort_values("page_offset")
+    used, wanted = [], 0
+    for at, (offset, n) in enumerate(zip(pages["page_offset"], pages["n_records"], strict=True)):
+        if offset == wanted and n >= 0:
+            used.append(at)
+            if n == 0:
+                return pages.iloc[used].assign(complete=True)
+            wanted += n
+    return pages.head(1).assign(page_offset=wanted, page_id=-1, n_records=-1, complete=False)
+
+
+def page_chain(responses: DataFrame) -> DataFrame:
+    """The pages that paging uses, per series; one that cannot be read to its end has one row, not ``complete``."""
+    # Missing numbers are -1, as pandas would turn a column with nulls into inexact floats.
+    numbers = [F.coalesce(c, F.lit(-1)).alias(c) for c in ("page_id", "n_records")]
+    return _page_table(responses).select(*GROUP, "page_offset", *numbers).groupBy(*GROUP).applyInPandas(_follow, CHAIN)
+
+
+def require_all_read(responses: DataFrame) -> DataFrame:
+    """The page chain of all series; raises, before anything is made of it, if one cannot be read to its end."""
+    path = work_path(responses.sparkSession, "page-chain")
+    page_chain(responses).write.parquet(path)
+    chain = responses.sparkSession.read.schema(CHAIN).parquet(path)
+    unread = chain.where("NOT complete").first()
     if unread:
         raise RuntimeError(f"portal page never succeeded for {unread['resource_id']} {unread['period_start']}"
                            f" at offset {unread['page_offset']}")
+    return chain
 
 
-def fetched_pages(responses: DataFrame) -> DataFrame:
-    """Pages used by paging, failing the job when a group's chain never reaches an empty array."""
-    resolved = resolve_paging(responses)
-    guard = F.when(
-        ~F.col("group_complete"),
-        F.raise_error(F.concat(
-            F.lit("portal page never succeeded for "), F.col("resource_id"), F.lit(" "),
-            F.col("period_start").cast("string"),
-        )),
-    )
-    return resolved.withColumn("__guard", guard).where(F.col("on_chain") & F.col("__guard").isNull()).drop("__guard")
-
+def fetched_pages(responses: DataFrame, chain: DataFrame) -> DataFrame:
+    """The responses that are pages of ``chain``, with their bodies."""
+    unused = _measured(responses).where("n_records IS NOT NULL").select("page_id").join(chain, "page_id", "left_anti")
+    return without_pages(responses.where(
+        (F.col("http_status") == 200) & F.json_array_length("body").isNotNull()), unused)
 
-def fetch_summary(pages: DataFrame, groups: DataFrame) -> DataFrame:
-    """Per (dataset, period): non-empty pages used and records received.
 
-    ``groups`` lists every requested (dataset, period); a group with no usable
-    page at all has not started paging and fails the job.
-    """
-    used = pages.groupBy(*GROUP).agg(
+def fetch_summary(chain: DataFrame) -> DataFrame:
+    """Per (dataset, period): non-empty pages used and records received."""
+    return chain.groupBy(*GROUP).agg(
         F.count_if(F.col("n_records") > 0).alias("n_pages"),
         F.sum("n_records").cast("bigint").alias("n_records"),
     )
-    joined = groups.join(used, list(GROUP), "left")
-    guard = F.when(F.col("n_pages").isNull(), F.raise_error(F.concat(
-        F.lit("portal paging did not start for "), F.col("resource_id"), F.lit(" "),
-        F.col("period_start").cast("string"))))
-    return joined.select(*GROUP, F.coalesce(guard.cast("bigint"), F.col("n_pages")).alias("n_pages"), "n_records")
 
 
 def page_fetch_audit(responses: DataFrame) -> DataFrame:

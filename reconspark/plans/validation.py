@@ -3,7 +3,7 @@
 A run judges the settled history ``history_start .. settled_end`` (the
 lag-th business day before the run date).  Rows whose key cannot be formed
 are rejected over all input; the rest are kept when their day lies in the
-window.  The reconciliation is computed once and shared by every finding.
+window.
 
 Findings (rows, repeats included):
 
@@ -11,22 +11,22 @@ Findings (rows, repeats included):
 * ``mismatch_rows_source`` / ``mismatch_rows_published``: each side's rows of keys with unequal counts
 * ``gaps_total`` / ``gaps_since``: missing report days inside each business's span, all or from ``gap_since``
 
-The summary figures never need the detail tables: finding sizes are sums of
-per-key counts, and gap counts are sums of hole lengths.  Several runs (for
-example every request in a run log) are summarized in the same single pass
-with one conditional aggregate per run.
+Every figure is observed while a table of the run is written, so the sides are
+reconciled once and searched for gaps once.  What is observed lies behind the
+last shuffle of its write; there a task that is run again counts once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reconspark.operators import reconcile as rc
-from reconspark.operators.completeness import missing_dates
+from reconspark.operators.completeness import days_of_holes, report_holes
 from reconspark.operators.conform import KEY, kept
 
 FINDINGS = (
@@ -40,7 +40,7 @@ SUMMARY_ORDER = (
     "mismatch_rows_published", "gaps_total", "gaps_since",
 )
 
-SUMMARY_SCHEMA = "run_id bigint, run_date date, period_start date, period_end date, finding string, n_rows bigint"
+SUMMARY_SCHEMA = "run_date date, period_start date, period_end date, finding string, n_rows bigint"
 
 
 @dataclass(frozen=True)
@@ -58,126 +58,67 @@ def in_window(history_start, settled_end, column: str = "cut_date") -> F.Column:
     return F.col(column).between(F.lit(history_start), F.lit(settled_end))
 
 
-def _holes(source_kept: DataFrame) -> DataFrame:
-    """Interior holes (day, next reported day) per business over the given days."""
-    days = source_kept.groupBy("business_id", "cut_date").agg(F.count(F.lit(1)).alias("n"))
-    ordered = Window.partitionBy("business_id").orderBy("cut_date")
-    return days.select(
-        "business_id", "cut_date", F.lead("cut_date").over(ordered).alias("next_date")
-    ).where(F.datediff("next_date", "cut_date") > 1)
+def _observed(df: DataFrame, write: Callable[[DataFrame], object], **figures: F.Column) -> dict[str, int]:
+    """Write ``df`` through ``write`` and return the figures counted on the way; 0 for a table without rows."""
+    seen = Observation()
+    write(df.observe(seen, *(F.coalesce(f, F.lit(0)).cast("bigint").alias(name) for name, f in figures.items())))
+    found = seen.get
+    return {name: int(found.get(name) or 0) for name in figures}
 
 
-def summarize_runs(source: DataFrame, published: DataFrame, runs: list[Run]) -> DataFrame:
-    """Summary rows (run, finding, n_rows) for every run, in one pass over each input.
-
-    ``source`` and ``published`` are conformed sides (``cut_date``,
-    ``business_id`` typed, possibly null).
-    """
-    if not runs:
-        return source.sparkSession.createDataFrame([], SUMMARY_SCHEMA)
-    lo = min(r.history_start for r in runs)
-    hi = max(r.settled_end for r in runs)
-    src_kept = kept(source).where(in_window(lo, hi))
-    pub_kept = kept(published).where(in_window(lo, hi))
-    recon = rc.reconcile_counts(src_kept.select(*KEY), pub_kept.select(*KEY))
-
-    s, p, st, d = F.col("n_source"), F.col("n_published"), F.col("status"), F.col("cut_date")
-    key_aggs = []
-    for i, r in enumerate(runs):
-        w = d.between(F.lit(r.history_start), F.lit(r.settled_end))
-        key_aggs += [
-            F.sum(F.when(w, s)).alias(f"rows_source__{i}"),
-            F.sum(F.when(w, p)).alias(f"rows_published__{i}"),
-            F.sum(F.when(w & (st == rc.MISSING_IN_PUBLISHED), s)).alias(f"missing_in_published__{i}"),
-            F.sum(F.when(w & (st == rc.MISSING_IN_SOURCE), p)).alias(f"missing_in_source__{i}"),
-            F.sum(F.when(w & (st == rc.COUNT_MISMATCH), s)).alias(f"mismatch_rows_source__{i}"),
-            F.sum(F.when(w & (st == rc.COUNT_MISMATCH), p)).alias(f"mismatch_rows_published__{i}"),
-        ]
-    key_row = recon.agg(*key_aggs)
-
-    holes = _holes(src_kept.select(*KEY))
-    gap_aggs = []
-    for i, r in enumerate(runs):
-        inside = (F.col("cut_date") >= F.lit(r.history_start)) & (F.col("next_date") <= F.lit(r.settled_end))
-        length = F.datediff("next_date", "cut_date") - 1
-        since_start = F.greatest(F.date_add("cut_date", 1), F.lit(r.gap_since))
-        since_len = F.greatest(F.datediff(F.date_sub("next_date", 1), since_start) + 1, F.lit(0))
-        gap_aggs += [
-            F.sum(F.when(inside, length)).alias(f"gaps_total__{i}"),
-            F.sum(F.when(inside, since_len)).alias(f"gaps_since__{i}"),
-        ]
-    gap_row = holes.agg(*gap_aggs)
-
-    rejected = F.count_if(F.col("cut_date").isNull() | F.col("business_id").isNull())
-    src_rejected = source.agg(rejected.alias("rejected_source"))
-    pub_rejected = published.agg(rejected.alias("rejected_published"))
-
-    def stacked(one_row: DataFrame, names, per_run: bool) -> DataFrame:
-        entries = []
-        for i, r in enumerate(runs):
-            for name in names:
-                value = F.col(f"{name}__{i}") if per_run else F.col(name)
-                entries.append(F.struct(
-                    F.lit(r.run_id).cast("bigint").alias("run_id"),
-                    F.lit(r.run_date).alias("run_date"),
-                    F.lit(r.history_start).alias("period_start"),
-                    F.lit(r.settled_end).alias("period_end"),
-                    F.lit(name).alias("finding"),
-                    F.coalesce(value, F.lit(0)).cast("bigint").alias("n_rows"),
-                ))
-        return one_row.select(F.inline(F.array(*entries)))
-
-    key_names = ("rows_source", "rows_published", "missing_in_published", "missing_in_source",
-                 "mismatch_rows_source", "mismatch_rows_published")
-    return (
-        stacked(key_row, key_names, True)
-        .unionByName(stacked(gap_row, ("gaps_total", "gaps_since"), True))
-        .unionByName(stacked(src_rejected, ("rejected_source",), False))
-        .unionByName(stacked(pub_rejected, ("rejected_published",), False))
-    )
-
-
-@dataclass
-class RunFindings:
-    """A run's finding tables, built lazily from one shared reconciliation."""
-
-    run: Run
-    reconciliation: DataFrame
-    tables: dict = field(default_factory=dict)
+def stage_side(side: DataFrame, name: str, folder: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write a typed side once, so that no later step types it again; returns it read back and its rejected rows."""
+    path = f"{folder}/staged/{name}"
+    counted = _observed(side, lambda df: df.write.mode("overwrite").parquet(path), **{
+        f"rejected_{name}": F.count_if(F.col("cut_date").isNull() | F.col("business_id").isNull())})
+    return side.sparkSession.read.schema(side.schema).parquet(path), counted
 
 
-def run_findings(source: DataFrame, published: DataFrame, run: Run, source_columns, published_columns) -> RunFindings:
-    """Detail tables of one run, each with the ``finding`` its rows belong to.
+def judge(source: DataFrame, published: DataFrame, run: Run, source_columns, published_columns, folder: str,
+          write: Callable[[str, DataFrame], object]) -> dict[str, int]:
+    """Find everything a run reports, write its three detail tables and return its figures.
 
-    Each side is joined to the flagged keys once.  The reconciliation is
-    persisted for reuse by both.
+    ``write(name, table)`` receives ``source``, ``published`` and ``gaps``; each
+    row names the ``finding`` it belongs to.  The keys that disagree are kept
+    in ``folder`` and joined to each side once.
     """
-    src_kept = kept(source).where(in_window(run.history_start, run.settled_end))
-    pub_kept = kept(published).where(in_window(run.history_start, run.settled_end))
-    recon = rc.reconcile_counts(src_kept.select(*KEY), pub_kept.select(*KEY)).persist()
-
-    def details(side: DataFrame, columns, missing: str, mismatch: str) -> DataFrame:
-        finding = F.when(F.col("status") == rc.COUNT_MISMATCH, output_name(run, mismatch)).otherwise(output_name(run, missing))
-        return rc.flagged_rows(side, recon, [missing, rc.COUNT_MISMATCH]).select(*columns, "status", finding.alias("finding"))
-
-    tables = {
-        "source": details(src_kept, source_columns, rc.MISSING_IN_PUBLISHED, "mismatch_rows_source"),
-        "published": details(pub_kept, published_columns, rc.MISSING_IN_SOURCE, "mismatch_rows_published"),
-        "gaps": missing_dates(src_kept.select(*KEY), since=run.gap_since).withColumn(
-            "finding", F.lit(output_name(run, "gaps_since"))),
-    }
-    return RunFindings(run, recon, tables)
-
-
-def finding_path(folder: str, run: Run, finding: str) -> str:
-    """Folder with the text files of one finding; it exists only when the finding has rows."""
-    table = {"missing_in_published": "source", "mismatch_rows_source": "source", "gaps_since": "gaps"}.get(finding, "published")
-    return f"{folder}/findings/{table}/finding={output_name(run, finding)}"
+    src = kept(source).where(in_window(run.history_start, run.settled_end))
+    pub = kept(published).where(in_window(run.history_start, run.settled_end))
+    status, n_source, n_published = F.col("status"), F.col("n_source"), F.col("n_published")
+
+    path = f"{folder}/flagged"
+    figures = _observed(
+        rc.reconcile_counts(src.select(*KEY), pub.select(*KEY)),
+        lambda df: df.where(status != rc.MATCH).select(*KEY, "status").write.mode("overwrite").parquet(path),
+        rows_source=F.sum(n_source), rows_published=F.sum(n_published),
+        missing_in_published=F.sum(F.when(status == rc.MISSING_IN_PUBLISHED, n_source)),
+        missing_in_source=F.sum(F.when(status == rc.MISSING_IN_SOURCE, n_published)),
+        mismatch_rows_source=F.sum(F.when(status == rc.COUNT_MISMATCH, n_source)),
+        mismatch_rows_published=F.sum(F.when(status == rc.COUNT_MISMATCH, n_published)),
+    )
+    keys = source.sparkSession.read.schema("cut_date date, business_id bigint, status string").parquet(path)
+
+    for name, side, columns, missing in (("source", src, source_columns, rc.MISSING_IN_PUBLISHED),
+                                         ("published", pub, published_columns, rc.MISSING_IN_SOURCE)):
+        finding = F.when(status == missing, missing).otherwise(f"mismatch_rows_{name}")
+        write(name, rc.flagged_rows(side, keys, [missing, rc.COUNT_MISMATCH]).select(
+            *columns, "status", finding.alias("finding")))
+
+    before, after = F.col("cut_date"), F.col("next_date")
+    first_reported = F.greatest(F.date_add(before, 1), F.lit(run.gap_since))
+    return figures | _observed(
+        report_holes(src.select(*KEY)),
+        lambda holes: write("gaps", days_of_holes(holes, run.gap_since).withColumn("finding", F.lit("gaps_since"))),
+        gaps_total=F.sum(F.datediff(after, before) - 1),
+        gaps_since=F.sum(F.greatest(F.datediff(after, first_reported), F.lit(0))),
+    )
 
 
-def output_name(run: Run, finding: str) -> str:
-    """File name of a finding, labelled by its true side."""
-    return f"{finding}_{run.run_date.isoformat()}"
+def summary(spark, run: Run, figures: dict[str, int]) -> DataFrame:
+    """One row per finding, with the range the run judged."""
+    return spark.createDataFrame(
+        [(run.run_date, run.history_start, run.settled_end, name, figures[name]) for name in SUMMARY_ORDER],
+        SUMMARY_SCHEMA)
 
 
 def run_folder(root: str, report_format: str, run_date: dt.date, month_names) -> str:

@@ -2,12 +2,14 @@
 
 A response row carries the request (dataset, period, offset), its HTTP status
 and the raw JSON body.  Only successful responses count, each request offset
-once: repeated fetches of one page return the same body.
+once: repeated fetches of one page return the same body.  Which response is
+used is settled on narrow columns; page bodies, the bulk of the data, are read
+where they lie and never sorted or shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,23 +23,34 @@ RECORD_SCHEMA = T.ArrayType(
     T.StructType([T.StructField(f, T.StringType(), True) for f in RECORD_FIELDS])
 )
 
-PAGE_KEY = ("resource_id", "period_start", "page_offset")
+SERIES = ("resource_id", "period_start", "period_end")
+
+# Page ids that are broadcast at once; more of them are taken in several parts.
+BROADCAST_IDS = 2_000_000
+
+
+def has_array() -> F.Column:
+    """Whether a response succeeded: status 200 and a body that holds an array."""
+    return F.coalesce((F.col("http_status") == 200) & F.ltrim("body").startswith("["), F.lit(False))
+
+
+def without_pages(responses: DataFrame, page_ids: DataFrame) -> DataFrame:
+    """``responses`` without some ``page_id`` values, which are counted first and broadcast in parts of bounded size."""
+    parts = -(-page_ids.count() // BROADCAST_IDS)
+    for part in range(parts):
+        some = page_ids if parts == 1 else page_ids.where(F.pmod(F.xxhash64("page_id"), F.lit(parts)) == part)
+        responses = responses.join(F.broadcast(some), "page_id", "left_anti")
+    return responses
 
 
 def successful_pages(responses: DataFrame) -> DataFrame:
-    """One successful (status 200) response per (resource_id, period_start, page_offset).
-
-    Among repeats the earliest response with a body wins.  The aggregate is
-    combined map-side, so only one response per page and partition crosses
-    the shuffle.
-    """
-    ok = responses.where(F.col("http_status") == 200)
-    rank = F.struct(F.col("body").isNull().alias("no_body"), F.col("fetched_at"), F.col("page_id"))
-    return ok.groupBy("resource_id", "period_start", "period_end", "page_offset").agg(
-        F.min_by("body", rank).alias("body"),
-        F.min_by("page_limit", rank).alias("page_limit"),
-        F.min("fetched_at").alias("fetched_at"),
+    """The earliest successful response of each (resource_id, period_start, period_end, page_offset)."""
+    earliest = Window.partitionBy(*SERIES, "page_offset").orderBy("fetched_at", "page_id")
+    repeated = (
+        responses.where(has_array()).select(*SERIES, "page_offset", "fetched_at", "page_id")
+        .withColumn("attempt", F.row_number().over(earliest)).where("attempt > 1").select("page_id")
     )
+    return without_pages(responses.where(has_array()), repeated)
 
 
 def parse_body(body) -> F.Column:

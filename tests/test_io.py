@@ -95,19 +95,36 @@ def test_paging_follows_records_received(spark):
     rows = [(1, "r", ps, pe, 0, 3, t, 200, _rec(3)), (2, "r", ps, pe, 3, 3, t, 500, None),
             (3, "r", ps, pe, 3, 3, t + dt.timedelta(seconds=1), 200, _rec(2)),
             (4, "r", ps, pe, 5, 3, t, 200, _rec(1)), (5, "r", ps, pe, 6, 3, t, 200, "[]")]
-    pages = paging.fetched_pages(_responses(spark, rows))
-    assert sorted(r.page_offset for r in pages.collect()) == [0, 3, 5, 6]
-    groups = _responses(spark, rows).select(*paging.GROUP).distinct()
-    summary = paging.fetch_summary(pages, groups).collect()[0]
-    assert (summary.n_pages, summary.n_records) == (3, 6)
+    # A repeated page and one at an offset that is never asked for, which differs, change nothing.
+    strays = [(6, "r", ps, pe, 2, 3, t, 200, _rec(3)), (7, "r", ps, pe, 0, 3, t + dt.timedelta(hours=1), 200, _rec(3)),
+              (8, "r", ps, pe, 7, 3, t, 500, None)]
+    for given in (rows, rows + strays):
+        responses = _responses(spark, given)
+        chain = paging.require_all_read(responses)
+        pages = paging.fetched_pages(responses, chain)
+        assert sorted((r.page_offset, r.page_id) for r in pages.collect()) == [(0, 1), (3, 3), (5, 4), (6, 5)]
+        summary = paging.fetch_summary(chain).collect()[0]
+        assert (summary.n_pages, summary.n_records) == (3, 6)
 
 
 def test_paging_fails_when_a_page_never_succeeds(spark):
     ps, pe, t = dt.date(2024, 1, 1), dt.date(2024, 12, 31), dt.datetime(2026, 12, 2)
     rows = [(1, "r", ps, pe, 0, 3, t, 200, _rec(3)), (2, "r", ps, pe, 3, 3, t, 503, None),
             (3, "r", ps, pe, 3, 3, t, 429, None)]
-    with pytest.raises(Exception, match="never succeeded"):
-        paging.fetched_pages(_responses(spark, rows)).collect()
+    with pytest.raises(RuntimeError, match="never succeeded for r 2024-01-01 at offset 3"):
+        paging.require_all_read(_responses(spark, rows))
+
+
+def test_an_empty_answer_is_not_the_end_of_the_data(spark, odd, scratch):
+    ps, pe, t = dt.date(2024, 1, 1), dt.date(2024, 12, 31), dt.datetime(2026, 12, 2)
+    for body in (None, "", "{}", '[{"cutoff_date":'):
+        with pytest.raises(RuntimeError, match="at offset 1"):
+            paging.require_all_read(_responses(spark, [(1, "r", ps, pe, 0, 3, t, 200, _rec(1)), (2, "r", ps, pe, 1, 3, t, 200, body)]))
+    staging = f"{scratch}/staging"
+    spark.range(3).write.parquet(staging)
+    with pytest.raises(RuntimeError, match="never succeeded"):
+        extraction.fetch_published_pages(spark, odd, staging_path=staging)
+    assert spark.read.parquet(staging).count() == 3
 
 
 def test_period_staging_replaces_earlier_copy(spark, sf01, scratch):
