@@ -11,6 +11,7 @@ from reconspark.jobs import common
 from reconspark.jobs.oracle_sql import SOURCE_CTE
 from reconspark.operators import calendar as cal
 from reconspark.operators import completeness as cp
+from reconspark.operators.scorecard import company_scorecard
 from reconspark.operators import quality as q
 from reconspark.operators.conform import kept, source_keys
 from reconspark.sources import tables
@@ -234,3 +235,38 @@ SELECT s.cut_date, s.business_id, count(*) AS n_rows,
 FROM src_kept s JOIN settle t USING (cut_date)
 GROUP BY s.cut_date, s.business_id, t.settle_day
 HAVING count(*) FILTER (WHERE CAST(s.loaded_at AS DATE) > t.settle_day) > 0"""
+
+
+def company_reporting_scorecard(spark: SparkSession, data_dir: str, history_start=common.HISTORY_START,
+                                settled_end=HISTORY_END) -> DataFrame:
+    """Per month and trust company: daily reports due, made, late and missing over the settled history."""
+    reports = common.source(spark, data_dir, extra=("loaded_at",)).where(
+        F.col("cut_date").between(F.lit(history_start), F.lit(settled_end)))
+    calendar = common.calendar(spark, data_dir, history_start, settled_end + dt.timedelta(days=40))
+    return company_scorecard(reports, calendar)
+
+
+COMPANY_REPORTING_SCORECARD_SQL = "WITH " + SOURCE_CTE.replace(
+    "src AS (\n    SELECT", "src AS (\n    SELECT loaded_at,", 1) + """,
+bd AS (SELECT CAST(d AS DATE) AS d, row_number() OVER (ORDER BY d) AS no
+       FROM unnest(generate_series(DATE '2016-01-01', DATE '2027-01-10', INTERVAL 1 DAY)) t(d)
+       WHERE isodow(d) <= 5 AND CAST(d AS DATE) NOT IN (SELECT holiday_date FROM holidays)),
+days AS (
+    SELECT business_id, cut_date, CAST(min(loaded_at) AS DATE) AS loaded,
+           min((entity_type, entity_code)) FILTER (WHERE entity_type IS NOT NULL AND entity_code IS NOT NULL) AS pair
+    FROM src_kept WHERE cut_date BETWEEN DATE '2016-01-01' AND DATE '2026-11-30' GROUP BY ALL
+),
+due AS (
+    SELECT s.business_id, CAST(s.d AS DATE) AS d, days.loaded,
+           last_value(days.pair IGNORE NULLS) OVER (PARTITION BY s.business_id ORDER BY s.d) AS pair
+    FROM (SELECT business_id, unnest(generate_series(min(cut_date), max(cut_date), INTERVAL 1 DAY)) AS d
+          FROM days GROUP BY business_id) s
+    LEFT JOIN days ON days.business_id = s.business_id AND days.cut_date = s.d
+),
+settled AS (SELECT x.d, b.d AS settle_day FROM (SELECT d, (SELECT count(*) FROM bd WHERE bd.d <= u.d) AS seen
+            FROM (SELECT DISTINCT d FROM due) u) x JOIN bd b ON b.no = x.seen + 2)
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, pair[1] AS entity_type, pair[2] AS entity_code,
+       count(DISTINCT business_id) AS n_businesses, count(*) AS due_days, count(loaded) AS reported_days,
+       count(*) FILTER (WHERE loaded > settle_day) AS late_days, count(*) FILTER (WHERE loaded IS NULL) AS missing_days,
+       (count(loaded) - count(*) FILTER (WHERE loaded > settle_day)) / count(*) AS on_time_share
+FROM due JOIN settled USING (d) GROUP BY ALL"""

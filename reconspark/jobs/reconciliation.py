@@ -25,6 +25,7 @@ from reconspark.operators.conform import (
     source_keys,
 )
 from reconspark.session import work_path
+from reconspark.sinks.delimited import read_delimited, write_delimited
 from reconspark.sources import tables
 
 SOURCE_DETAIL = SOURCE_TYPED_COLUMNS + ("date_serial",)
@@ -213,6 +214,31 @@ FROM recon r JOIN agg a ON a.cut_date = r.cut_date AND a.business_id = r.busines
 WHERE r.status = 'match' AND a.source_only > 0"""
 
 
+def portal_corrections(spark: SparkSession, data_dir: str, run_date=common.RUN_DATE, history_start=common.HISTORY_START,
+                       lag_days: int = common.LAG_DAYS, output_path: str | None = None) -> DataFrame:
+    """The correction file that turns the published rows of the settled history into the source's.
+
+    It is written as pipe-delimited text with a header to ``output_path``, by
+    default a new folder in the shared work folder, and returned from there.
+    """
+    bounds = common.run_bounds(spark, data_dir, run_date=run_date, history_start=history_start, lag_days=lag_days)
+    settled = F.col("cut_date").between(F.lit(bounds.history_start), F.lit(bounds.settled_end))
+    rows = rc.corrections(common.source(spark, data_dir).where(settled), common.published(spark, data_dir).where(settled))
+    path = write_delimited(rows, output_path or work_path(spark, "portal-corrections"))
+    return read_delimited(spark, path, rows.schema)
+
+
+PORTAL_CORRECTIONS_SQL = BOTH_CTE + """,
+both_sides AS (
+    SELECT cut_date, business_id, entity_type, entity_code, business_type, business_subtype, participation_type, 1 AS n FROM src_kept
+    UNION ALL
+    SELECT cut_date, business_id, entity_type, entity_code, business_type, business_subtype, participation_type, -1 FROM pub_kept
+)
+SELECT CASE WHEN sum(n) > 0 THEN 'add' ELSE 'remove' END AS action, * EXCLUDE (n), CAST(abs(sum(n)) AS BIGINT) AS n_copies
+FROM both_sides WHERE cut_date BETWEEN DATE '2016-01-01' AND DATE '2026-11-30'
+GROUP BY ALL HAVING sum(n) <> 0"""
+
+
 def reject_null_keys(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Rows of either side whose key cannot be formed, counted by side and reason.
 

@@ -189,6 +189,20 @@ def attribute_mismatches(source: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
+def corrections(source: DataFrame, published: DataFrame) -> DataFrame:
+    """Copies of rows to add to or remove from the published side so that it holds exactly the source's rows.
+
+    Rows are the same when their key and all attributes are; nulls equal nulls.
+    """
+    surplus = F.count_if(F.col("is_source")) - F.count_if(~F.col("is_source"))
+    return (
+        tagged_keys(source, published, carry=ATTRIBUTES).groupBy(*KEY, *ATTRIBUTES).agg(surplus.alias("surplus"))
+        .where(F.col("surplus") != 0)
+        .select(F.when(F.col("surplus") > 0, "add").otherwise("remove").alias("action"), *KEY, *ATTRIBUTES,
+                F.abs("surplus").alias("n_copies"))
+    )
+
+
 def load_counts(source: DataFrame, published: DataFrame, reconciliation: DataFrame) -> DataFrame:
     """Rows loaded per side and rows in each finding, all six labels, 0 when empty.
 
