@@ -16,6 +16,8 @@ UINT32_MAX = 4294967295
 
 # Whole-number text, optionally followed by a fraction of zeros ("27", "27.0").
 WHOLE_NUMBER_PATTERN = r"^[0-9]+(\.0+)?$"
+# The same, with the digits as its first group.
+WHOLE_NUMBER_DIGITS = r"^([0-9]+)(?:\.0+)?$"
 # Optionally signed decimal numeral with '.' as decimal mark.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Day or day-and-time text in ISO form.
@@ -51,9 +53,7 @@ def whole_number_text(c, upper: int, cast: str = "bigint") -> Column:
     '27' and '27.0' give 27; '5.9', '-1', '1,0', 'N/D', '' and out-of-range
     values give null.
     """
-    c = _col(c)
-    digits = F.regexp_extract(c, r"^([0-9]+)", 1).try_cast("decimal(38,0)")
-    value = F.when(is_whole_number_text(c), digits)
+    value = F.regexp_extract(_col(c), WHOLE_NUMBER_DIGITS, 1).try_cast("bigint")
     return F.when(value.between(0, upper), value.cast(cast))
 
 
@@ -70,7 +70,7 @@ def leading_iso_day(c) -> Column:
     c = _col(c)
     return F.when(
         F.regexp_like(c, F.lit(ISO_DAY_PATTERN)),
-        F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"),
+        F.substring(c, 1, 10).try_cast("date"),
     )
 
 

@@ -66,9 +66,8 @@ FROM src_kept s WHERE NOT EXISTS (
 
 def rows_missing_in_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept published row whose key has no source row."""
-    return rc.rows_missing_in_source(
-        common.published(spark, data_dir), reconciliation(spark, data_dir), PUBLISHED_DETAIL
-    )
+    return rc.counted_rows(common.published(spark, data_dir), source_keys(tables.trust_reports(spark, data_dir)),
+                           rc.MISSING_IN_SOURCE, PUBLISHED_DETAIL)
 
 
 ROWS_MISSING_IN_SOURCE_SQL = RECON_CTE + f"""
@@ -90,9 +89,8 @@ WHERE r.status = 'count_mismatch'"""
 
 def mismatch_rows_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """All kept published rows of keys on both sides with unequal counts."""
-    return rc.mismatch_rows(
-        common.published(spark, data_dir), reconciliation(spark, data_dir), PUBLISHED_DETAIL
-    )
+    return rc.counted_rows(common.published(spark, data_dir), source_keys(tables.trust_reports(spark, data_dir)),
+                           rc.COUNT_MISMATCH, PUBLISHED_DETAIL)
 
 
 MISMATCH_ROWS_PUBLISHED_SQL = RECON_CTE + f"""

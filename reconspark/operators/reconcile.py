@@ -20,7 +20,7 @@ Only counts are compared: equal counts with different attributes are a match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reconspark.operators.conform import KEY, kept
@@ -93,6 +93,19 @@ def rows_missing_in_source(published: DataFrame, reconciliation: DataFrame, colu
     return flagged_rows(published, reconciliation, [MISSING_IN_SOURCE]).select(*columns, "status")
 
 
+def counted_rows(published: DataFrame, source: DataFrame, status: str, columns) -> DataFrame:
+    """Every kept published row whose key has ``status``, with the published side read once.
+
+    Published rows are dear to read, as they are parsed from page bodies.  So
+    they are counted per key where the join with the source's counts needs them
+    anyway, instead of once for the reconciliation and once for the rows.
+    """
+    n_source = kept(source).groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_source"))
+    rows = kept(published).withColumn("n_published", F.count(F.lit(1)).over(Window.partitionBy(*KEY)))
+    return with_status(rows.join(n_source, list(KEY), "left").fillna(0, ["n_source"])).where(
+        F.col("status") == status).select(*columns, "status")
+
+
 def mismatch_rows(side: DataFrame, reconciliation: DataFrame, columns) -> DataFrame:
     return flagged_rows(side, reconciliation, [COUNT_MISMATCH]).select(*columns, "status")
 

@@ -29,16 +29,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/reconspark/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.sparkContext.setCheckpointDir(fallback)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        root = fallback
-    return root
-
-
 def local_session(cores: int = 8, app: str = "reconspark") -> SparkSession:
     """A local session with settings sized for a few cores (tests, small runs)."""
     return (
@@ -51,6 +41,8 @@ def local_session(cores: int = 8, app: str = "reconspark") -> SparkSession:
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
+        # Small files are split too, so that all cores read and parse them.
+        .config("spark.sql.files.openCostInBytes", "256k")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
