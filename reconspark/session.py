@@ -29,6 +29,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/reconspark/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def shared_files(path: str):
+    """File system of a shared folder and the path in it, for tasks that read or write single files."""
+    from pyarrow.fs import FileSystem
+
+    return FileSystem.from_uri("/" + path.removeprefix("file:").lstrip("/") if path.startswith("file:") else path)
+
+
 def local_session(cores: int = 8, app: str = "reconspark") -> SparkSession:
     """A local session with settings sized for a few cores (tests, small runs)."""
     return (

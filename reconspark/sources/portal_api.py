@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from reconspark.session import work_path
+from reconspark.session import shared_files, work_path
 from reconspark.sources.portal import RECORD_FIELDS, SERIES
 
 API_RECORDS = ("resource_id string, period_start date, period_end date, record_no long, "
@@ -105,10 +105,7 @@ class ArchivedResponses:
         return cls({Series(*row[:3]): f"{path}/series={row.folder}" for row in found})
 
     def _responses(self, series: Series) -> Iterator[dict]:
-        folder = self.folders[series]
-        if folder.startswith("file:"):
-            folder = "/" + folder.removeprefix("file:").lstrip("/")
-        files, path = pyarrow.fs.FileSystem.from_uri(folder)
+        files, path = shared_files(self.folders[series])
         for file in sorted(f.path for f in files.get_file_info(pyarrow.fs.FileSelector(path)) if f.path.endswith(".parquet")):
             with files.open_input_file(file) as opened:
                 for batch in pq.ParquetFile(opened).iter_batches(batch_size=16):

@@ -10,7 +10,7 @@ from reconspark.jobs import extraction, staging
 from reconspark.operators import paging
 from reconspark.plans.extraction import PeriodBackfill
 from reconspark.sinks.delimited import read_delimited, write_delimited
-from reconspark.sources.delimited import list_folder_files
+from reconspark.sources.delimited import list_folder_files, split_fields
 
 
 def _write(path, text):
@@ -168,3 +168,10 @@ def test_rejected_rows_keep_their_original_values(spark, odd, scratch):
     sides = [spark.read.parquet(f"{scratch}/quarantine/{side}") for side in ("source", "published")]
     assert sum(s.count() for s in sides) == counted
     assert sides[0].filter("business_id > 4294967295").count() > 0
+
+
+def test_lines_are_split_by_quotes_in_linear_time(spark):
+    lines = {'a|b||""|': ["a", "b", None, "", None], '"x|y"|"say ""hi"""|  z ': ["x|y", 'say "hi"', "  z "], "": [None],
+             "one": ["one"], "1|2|3|4|5|6|7": ["1", "2", "3", "4", "5", "6"], "|".join(["q" * 200_000] * 6): ["q" * 200_000] * 6}
+    rows = spark.createDataFrame([(line,) for line in lines], "line string").select("line", split_fields("line", 6).alias("fields"))
+    assert {r.line: r.fields for r in rows.collect()} == lines
