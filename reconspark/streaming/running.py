@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reconspark.operators import reconcile as rc
-from reconspark.operators.completeness import missing_dates
 from reconspark.operators.conform import KEY, kept, published_keys, source_keys
 from reconspark.sinks.delimited import path_exists
 from reconspark.sources.portal import page_records, record_count
@@ -125,34 +124,6 @@ def late_arrivals(spark: SparkSession, out_path: str) -> DataFrame:
     return state
 
 
-# ---------------------------------------------------------------------------
-# Missing report days, refreshed per batch
-# ---------------------------------------------------------------------------
-
-def start_missing_dates(lines: DataFrame, out_path: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Keep each business's reported days; every batch refreshes its missing days.
-
-    A late line removes its day from the missing days; a line beyond the span
-    extends it.
-    """
-    keys = kept(source_keys(lines))
-    state = keys.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_rows"))
-    write = _versioned_sink(out_path)
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        gaps = missing_dates(batch.select(*KEY)).select("business_id", "first_date", "last_date", "missing_date")
-        write(gaps, batch_id)
-
-    return _start(state, out_path, checkpoint, sink=refresh, **kw)
-
-
-def missing_dates_now(spark: SparkSession, out_path: str) -> DataFrame:
-    state = latest_version(spark, out_path)
-    if state is None:
-        return spark.createDataFrame([], "business_id bigint, first_date date, last_date date, missing_date date")
-    return state
-
-
 # ---------------------------------------------------------------------------
 # Portal page ingestion
 # ---------------------------------------------------------------------------

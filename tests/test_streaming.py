@@ -2,9 +2,10 @@
 
 import datetime as dt
 import os
+import random
 
 from reconspark.operators.completeness import missing_dates
-from reconspark.streaming import running
+from reconspark.streaming import gaps, running
 
 SCHEMA = ("cut_date timestamp_ntz, entity_type int, entity_code int, business_type int, business_type_name string, "
           "business_subtype int, state int, closed int, valid_until string, business_id bigint, "
@@ -52,14 +53,32 @@ def test_restart_and_order_give_batch_result(spark, scratch):
 def test_streamed_missing_days_fill_with_late_lines(spark, scratch):
     lines = os.path.join(scratch, "lines")
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
-    rows = [r for b in _batches() for r in b]
-    for b in _batches():
+    rows = []
+    # The query stops after every batch and goes on from its checkpoint.
+    for b in [*_batches(), _batches()[0]]:
+        rows += b
         spark.createDataFrame(b, SCHEMA).coalesce(1).write.mode("append").parquet(lines)
-    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(lines)
-    running.start_missing_dates(stream, out, cp).awaitTermination()
-    got = sorted(tuple(r) for r in running.missing_dates_now(spark, out).collect())
-    batch = spark.createDataFrame(rows, SCHEMA).selectExpr("to_date(cut_date) AS cut_date", "business_id")
-    want = sorted(tuple(r) for r in missing_dates(batch).select(
-        "business_id", "first_date", "last_date", "missing_date").collect())
-    assert got == want
+        stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(lines)
+        gaps.start_missing_dates(stream, out, cp).awaitTermination()
+        got = sorted(tuple(r) for r in gaps.missing_dates_now(spark, out).collect())
+        batch = spark.createDataFrame(rows, SCHEMA).selectExpr("to_date(cut_date) AS cut_date", "business_id")
+        want = sorted(tuple(r) for r in missing_dates(batch).select(
+            "business_id", "first_date", "last_date", "missing_date").collect())
+        assert got == want
     assert (1, dt.date(2024, 1, 1), dt.date(2024, 1, 8), dt.date(2024, 1, 3)) not in got
+    # Each batch wrote what it changed only: the last one, with known lines, nothing.
+    written = {r.batch: r["count"] for r in spark.read.parquet(out).groupBy("batch").count().collect()}
+    assert written == {0: 5, 1: 8, 2: 3}
+
+
+def test_adding_days_one_by_one_equals_all_at_once():
+    r = random.Random(1)
+    for _ in range(200):
+        days = [r.randint(0, 30) for _ in range(r.randint(1, 20))]
+        runs, missing = [], set()
+        for day in days:
+            runs, gone, filled = gaps.add_days(runs, {day})
+            assert not gone & missing and filled <= missing
+            missing = missing - filled | gone
+        assert missing == set(range(min(days), max(days))) - set(days)
+        assert runs == gaps.add_days([], set(days))[0]
