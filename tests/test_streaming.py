@@ -66,9 +66,10 @@ def test_streamed_missing_days_fill_with_late_lines(spark, scratch):
             "business_id", "first_date", "last_date", "missing_date").collect())
         assert got == want
     assert (1, dt.date(2024, 1, 1), dt.date(2024, 1, 8), dt.date(2024, 1, 3)) not in got
-    # Each batch wrote what it changed only: the last one, with known lines, nothing.
+    # Each batch wrote what it changed only: batch 2 two new holes, a filled one and a longer span,
+    # and the last one, with known lines, nothing.
     written = {r.batch: r["count"] for r in spark.read.parquet(out).groupBy("batch").count().collect()}
-    assert written == {0: 5, 1: 8, 2: 3}
+    assert written == {0: 5, 1: 8, 2: 4}
 
 
 def test_adding_days_one_by_one_equals_all_at_once():
