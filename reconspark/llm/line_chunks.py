@@ -139,12 +139,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     removed = staged(
         runs.join(repeated, ["digest", "digest_end"])
         .filter("again or rank <> owner")
-        .groupBy("rank", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("_removed"))
-        .select(F.col("rank").alias("_rank"), F.col("text_key").alias("_key"), "_removed"),
+        .groupBy("rank", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("removed")),
         "removed-passages")
-    joined = docs.join(removed, (rank == F.col("_rank")) & (key == F.col("_key")), "left")
-    text = without_passages(F.col(text_col), F.col("_removed"))
-    return joined.select(*(text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns))
+    # A document travels as one column, so that its own columns may have any names.
+    joined = docs.select(rank.alias("rank"), key.alias("text_key"), F.struct("*").alias("doc")).join(
+        removed, ["rank", "text_key"], "left")
+    text = without_passages(F.col("doc")[text_col], F.col("removed"))
+    return joined.select(*(text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 BUCKETS = 1 << 14
 # The classifier is fitted on about this many labelled documents at most.
 LABELLED_DOCUMENTS = 10_000
+# A word counts if it is so many times as frequent in one domain, and that by so many standard errors.
+TIMES, SURE = 3, 5
 STEPS = 15
 
 # Share of all tokens that each domain should have; the first one is never used more than it is there.
@@ -53,15 +55,21 @@ def fit_classifier(labelled: DataFrame, domains: list[str]) -> tuple[list[float]
     for d in domains:
         total = math.log(sum(counts[d]))
         logs[d] = [math.log(c) - total for c in counts[d]]
+    def told(d: str, b: int) -> float:
+        """Log-odds of a bucket; none where they are small or within what chance explains, as for most words."""
+        found = logs[d][b] - logs[domains[0]][b]
+        chance = SURE * math.sqrt(1 / counts[d][b] + 1 / counts[domains[0]][b])
+        return round(found, 4) if abs(found) > max(chance, math.log(TIMES)) else 0.0
+
     prior = [math.log((sizes.get(d, 0) + 1) / (sizes.get(domains[0], 0) + 1)) for d in domains[1:]]
-    return prior, [[round(a - b, 4) for a, b in zip(logs[d], logs[domains[0]], strict=True)] for d in domains[1:]]
+    return prior, [[told(d, b) for b in range(BUCKETS)] for d in domains[1:]]
 
 
 def memberships(docs: DataFrame, prior: list[float], odds: list[list[float]]) -> DataFrame:
     """``doc_id, text_key, tokens, posterior`` for each row of ``doc_id, text_key, text``.
 
-    ``posterior`` holds the domains' probabilities.  Words are not independent,
-    so their summed odds count by the square root of their number.  The table
+    ``posterior`` holds the domains' probabilities.  Words are not independent, so
+    the odds of those that tell domains apart count by the square root of their number.  The table
     of odds has ``BUCKETS`` rows, whatever the corpus.
     """
     names = [f"odds_{i}" for i in range(len(odds))]
@@ -73,9 +81,9 @@ def memberships(docs: DataFrame, prior: list[float], odds: list[list[float]]) ->
         .select("doc_id", "text_key", "row", F.when(F.col("word") != "", bucket(F.col("word"))).alias("bucket"))
         .join(F.broadcast(table), "bucket", "left")
         .groupBy("doc_id", "text_key", "row")
-        .agg(F.count("bucket").alias("tokens"), *(F.coalesce(F.sum(n), F.lit(0.0)).alias(n) for n in names))
+        .agg(F.count("bucket").alias("tokens"), F.count_if(sum(F.abs(n) for n in names) > 0).alias("telling"), *(F.coalesce(F.sum(n), F.lit(0.0)).alias(n) for n in names))
     )
-    scale = F.sqrt(F.greatest(F.col("tokens"), F.lit(1)).cast("double")) / 4
+    scale = F.sqrt(F.greatest(F.col("telling"), F.lit(1)).cast("double"))
     weights = [F.lit(1.0), *(F.exp(F.least(F.lit(300.0), F.lit(p) + F.col(n) / scale))
                              for p, n in zip(prior, names, strict=True))]
     total = sum(weights[1:], weights[0])

@@ -184,9 +184,15 @@ def default_tokenizer() -> str:
 
 
 def packed_sequences(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Training sequences as rows of pieces: ``doc_id, piece, start, length, ids, sequence_id, offset``."""
-    pieces = staged(token_pieces(docs, tokenizer_path or default_tokenizer()), "token-pieces")
-    return pack_pieces(pieces, pieces.count())
+    """Training sequences as rows of pieces: ``doc_id, piece, start, length, ids, sequence_id, offset``.
+
+    Packers see the lengths only; token ids, the bulk of the data, join the
+    places found for them afterwards.
+    """
+    pieces = staged(token_pieces(docs, tokenizer_path or default_tokenizer())
+                    .withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    places = staged(pack_pieces(pieces.drop("ids"), pieces.count()).select("row", "sequence_id", "offset"), "piece-places")
+    return pieces.join(places, "row").drop("row")
 
 
 def document_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
