@@ -16,9 +16,8 @@ from reconspark.llm import line_chunks, mixing, near_duplicates, packing, qualit
 from reconspark.llm.staging import staged
 
 
-# Documents above this probability of a domain without a target go.  On labelled documents that the classifier
-# had not seen, 99 % of the clean ones lie below 0.32.
-UNWANTED_ABOVE = 0.35
+# Documents above this probability of a domain without a target go.
+UNWANTED_ABOVE = 0.5
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
