@@ -38,6 +38,30 @@ def test_similar_texts_are_linked_as_by_brute_force(spark):
     assert near_duplicates.one_of_each_group(odd_documents(spark)).count() == 9
 
 
+def test_classes_of_many_near_copies_are_those_of_brute_force(spark):
+    r, texts = random.Random(2), {}
+    for i in range(3):  # copies are closer to their original, which may be missing, than to each other
+        words = prose(70 + i, 150).split()
+        for j in range(60):
+            changed = list(words)
+            for at in r.sample(range(150), r.randint(1, 7)):
+                changed[at] = f"changed{r.randint(1, 9)}"
+            texts[100 * i + j] = " ".join(changed)
+    texts |= {900: texts[0], 901: None, 902: " ", 903: prose(99, 60)}
+    sets, root = {i: grams(t or "") for i, t in texts.items()}, {i: i for i in texts}
+    similar = {(i, j) for i in texts for j in texts if i != j
+               and sets[i] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    for _ in texts:
+        root = {i: min([root[i]] + [root[j] for k, j in similar if k == i]) for i in texts}
+    rows = near_duplicates.grouped_documents(documents(spark, texts)).collect()
+    assert {x.doc_id: x.class_id for x in rows} == root
+    assert all((x.text_id, x.linked_id) in similar for x in rows if x.linked_id is not None)
+    assert {x.doc_id for x in rows if x.linked_id is None} == {
+        i for i, t in texts.items() if not any(k == i and texts[j] != t for k, j in similar)}
+    assert near_duplicates.grouped_documents(odd_documents(spark)).count() == 13
+    assert near_duplicates.grouped_documents(documents(spark, {1: "a"}).limit(0)).count() == 0
+
+
 def test_chains_are_connected_without_all_pairs(spark):
     words, texts = prose(9, 200).split(), {}
     for i in range(40):  # each text is similar to its neighbours only
