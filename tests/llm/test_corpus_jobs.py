@@ -62,6 +62,19 @@ def test_classes_of_many_near_copies_are_those_of_brute_force(spark):
     assert near_duplicates.grouped_documents(documents(spark, {1: "a"}).limit(0)).count() == 0
 
 
+def test_sketches_never_differ_in_more_bits_than_sets_in_ngrams():
+    r = random.Random(3)
+    for n in (1, 5, 300, 5000):
+        words = prose(n, n + 4).split()
+        one = near_duplicates.ngram_hashes(" ".join(words))
+        for changes in (0, 1, n // 20, n):
+            other = near_duplicates.ngram_hashes(" ".join("new" if r.random() * n < changes else w for w in words))
+            a, b = near_duplicates.parity_sketches([one, other])
+            differ = sum((int(x) ^ int(y)).bit_count() if (int(x) ^ int(y)) >= 0 else 64 - (~(int(x) ^ int(y))).bit_count()
+                         for x, y in zip(a, b, strict=True))
+            assert differ <= len(set(one.tolist()) ^ set(other.tolist()))
+
+
 def test_chains_are_connected_without_all_pairs(spark):
     words, texts = prose(9, 200).split(), {}
     for i in range(40):  # each text is similar to its neighbours only
