@@ -4,13 +4,15 @@ Two documents are linked when the Jaccard similarity of their sets of
 five-word n-grams is 0.8 or more.  Signatures are cut into bands; documents
 that agree in a band are candidates, and each candidate pair is verified on
 the full n-gram sets.  Equal texts are one class from the start, so copies are
-never paired with each other.
+never paired with each other.  Candidates only have to connect the texts of a
+class; its links are then counted among all of them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ HASH_FUNCTIONS = 256
 OUTRIGHT = 8
 LEADER_ROUNDS = 8
 SKETCH_WORDS = 8
+# N-grams that a task holds of each side while it counts links; a class with more is compared part by part.
+PART_GRAMS = 1 << 20
 
 
 def choose_bands(similarity: float, recall: float, hash_functions: int = HASH_FUNCTIONS) -> tuple[int, int]:
@@ -171,23 +175,11 @@ def verified_pairs(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILA
         .mapInArrow(_verified(similarity), "left long, right long"), "similar-pairs")
 
 
-def similar_pairs(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """Pairs ``left < right`` of text keys whose n-gram sets are similar enough.
+def connecting_pairs(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """Pairs ``left < right`` of similar texts that connect the same texts as all such pairs do, without making all.
 
     ``docs`` has ``doc_id, text_key, text``.  Different texts only: equal ones
     share a key.
-    """
-    met = shared_bands(signatures(docs, similarity, recall))
-    pairs = staged(
-        met.select("band", F.col("text_key").alias("left"))
-        .join(met.select("band", F.col("text_key").alias("right")), "band")
-        .filter("left < right").select("left", "right").distinct(),
-        "candidate-pairs")
-    return verified_pairs(docs, pairs, similarity)
-
-
-def connecting_pairs(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """Similar pairs that connect the same texts as all of ``similar_pairs`` do, without making all of them.
 
     In every round the texts outside a band's largest group are compared with
     two leaders: one text of that group and one from outside.  The first
@@ -262,61 +254,114 @@ def connected(pairs: DataFrame) -> DataFrame:
     return roots
 
 
+def links_between(left: list[np.ndarray], right: list[np.ndarray] | None, similarity: float) -> np.ndarray:
+    """How many similar sets each n-gram set has on the other side, or among ``left`` itself where ``right`` is None.
+
+    Both sides are ordered by size, so that sets of too different a size are not compared.
+    """
+    grams = left + (right or [])
+    sizes = np.array([len(g) for g in grams])
+    starts = np.cumsum(sizes) - sizes
+    codes = np.unique(np.concatenate(grams), return_inverse=True)[1]
+    held, links = np.zeros(codes.max() + 1, np.uint8), np.zeros(len(grams), np.int64)
+    for i in range(len(left)):
+        first = i + 1 if right is None else len(left)
+        near = np.searchsorted(sizes[first:], [sizes[i] * similarity - 1, sizes[i] / similarity + 1]) + first
+        if near[0] == near[1]:
+            continue
+        others, own = slice(*near), codes[starts[i]:starts[i] + sizes[i]]
+        held[own] = 1
+        found = held[codes[starts[near[0]]:starts[near[1] - 1] + sizes[near[1] - 1]]]
+        shared = np.add.reduceat(found, starts[others] - starts[near[0]], dtype=np.int64)
+        held[own] = 0
+        similar = shared >= similarity * (sizes[i] + sizes[others] - shared)
+        links[i] += similar.sum()
+        links[others] += similar
+    return links
+
+
+def _links(similarity: float):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                names = zip(*(batch.column(c).to_pylist() for c in ("root", "one", "two", "part", "text_key")), strict=True)
+                for name, grams in zip(names, batch.column("grams"), strict=True):
+                    yield *name, np.frombuffer(grams.as_buffer(), np.uint64)
+
+        for (_, one, two), block in groupby(rows(), key=lambda r: r[:3]):
+            block = sorted(block, key=lambda r: (r[3], len(r[5])))
+            sides = [[r[5] for r in block if r[3] == part] for part in (one, two)]
+            if sides[0] and sides[1]:
+                links = links_between(sides[0], None if one == two else sides[1], similarity)
+                yield pa.RecordBatch.from_arrays([pa.array([r[4] for r in block], pa.int64()), pa.array(links)],
+                                                 names=["text_key", "n_links"])
+
+    return count
+
+
+def link_counts(docs: DataFrame, classes: DataFrame, similarity: float = SIMILARITY,
+                part_grams: int = PART_GRAMS) -> DataFrame:
+    """``text_key, n_links``: the number of texts that each text of ``classes`` (``text_key, root``) is similar to.
+
+    Similar texts share a class, so each text is compared with all others of its
+    own, on the whole n-gram sets.  Pairs are counted where they are compared and
+    never become rows.  A large class is dealt out in parts, and a task
+    compares two parts at a time.
+    """
+    sets = staged(
+        docs.join(classes, "text_key").select("text_key", "text").mapInArrow(_ngram_sets, "text_key long, grams binary")
+        .dropDuplicates(["text_key"]).join(classes, "text_key"), "class-sets")
+    parts = sets.groupBy("root").agg(F.ceil(F.sum(F.octet_length("grams") / 8) / part_grams).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("text_key"), F.col("parts")).cast("int")
+    blocks = (
+        sets.join(parts, "root").withColumn("part", part)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("root", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"),
+                "part", "text_key", "grams")
+        .repartition("root", "one", "two").sortWithinPartitions("root", "one", "two"))
+    return blocks.mapInArrow(_links(similarity), "text_key long, n_links long").groupBy("text_key").agg(
+        F.sum("n_links").alias("n_links"))
+
+
 def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id, text_key, class_id, class_size, text_id, n_links`` of every row.
+def grouped_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      similarity: float = SIMILARITY) -> DataFrame:
+    """``doc_id, class_id, n_links, class_size, text_id, linked_id, text_key`` of every row.
 
     ``class_id`` is the smallest id among all documents connected by links or
-    equal texts, ``text_id`` the smallest id with the same text, and
-    ``n_links`` the number of different texts that are similar to this one.
+    equal texts, ``text_id`` the smallest id with the same text, ``n_links`` the
+    number of different texts that are similar to this one, and ``linked_id``
+    the id of one of them (null where there is none).
     A text under five words is one n-gram; null, empty and blank texts have
     none and are linked to equal texts only.  Rows with a null id are grouped
     too, and name a class only when no other row can.
     """
     texts = keyed(docs, id_col, text_col)
-    pairs = similar_pairs(texts, similarity)
-    links = (pairs.select(F.col("left").alias("text_key")).union(pairs.select("right"))
-             .groupBy("text_key").agg(F.count(F.lit(1)).alias("n_links")))
-    by_text = texts.groupBy("text_key").agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies"))
-    placed = staged(
-        by_text.join(connected(pairs), "text_key", "left").join(links, "text_key", "left")
-        .withColumns({"root": F.coalesce("root", "text_key"), "n_links": F.coalesce("n_links", F.lit(0))}),
-        "text-classes")
-    classes = placed.groupBy("root").agg(F.min("text_id").alias("class_id"), F.sum("copies").alias("class_size"))
-    named = placed.join(classes, "root").select("text_key", "text_id", "class_id", "class_size", "n_links")
-    return texts.select("doc_id", "text_key").join(named, "text_key").select(
-        "doc_id", "class_id", "n_links", "class_size", "text_id", "text_key")
-
-
-def grouped_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id, class_id, class_size, text_id, linked_id, text_key`` of every row.
-
-    Classes are those of ``near_duplicates``: any two similar texts share one.
-    Instead of every link inside a class, each text names one other text that
-    was found similar to it (``linked_id``, the smallest id with that text; null
-    where there is none), so a very large class costs no more than its size.
-    Null, blank and repeated rows are treated as in ``near_duplicates``.
-    """
-    texts = keyed(docs, id_col, text_col)
     pairs = staged(connecting_pairs(texts, similarity), "connecting-pairs")
+    roots = staged(connected(pairs), "connected-texts")
     by_text = staged(texts.groupBy("text_key").agg(F.min("doc_id").alias("text_id"), F.count(F.lit(1)).alias("copies")),
                      "different-texts")
     partners = (pairs.select(F.col("left").alias("text_key"), F.col("right").alias("partner"))
                 .union(pairs.select("right", "left")).groupBy("text_key").agg(F.min("partner").alias("partner")))
     linked = partners.join(by_text.select(F.col("text_key").alias("partner"), F.col("text_id").alias("linked_id")), "partner")
     placed = staged(
-        by_text.join(connected(pairs), "text_key", "left").join(linked.drop("partner"), "text_key", "left")
-        .withColumn("root", F.coalesce("root", "text_key")), "text-classes")
+        by_text.join(roots, "text_key", "left").join(linked.drop("partner"), "text_key", "left")
+        .join(link_counts(texts, roots, similarity), "text_key", "left")
+        .withColumns({"root": F.coalesce("root", "text_key"), "n_links": F.coalesce("n_links", F.lit(0))}), "text-classes")
     classes = placed.groupBy("root").agg(F.min("text_id").alias("class_id"), F.sum("copies").alias("class_size"))
-    named = placed.join(classes, "root").select("text_key", "class_id", "class_size", "text_id", "linked_id")
+    named = placed.join(classes, "root").drop("root", "copies")
     return texts.select("doc_id", "text_key").join(named, "text_key").select(
-        "doc_id", "class_id", "class_size", "text_id", "linked_id", "text_key")
+        "doc_id", "class_id", "n_links", "class_size", "text_id", "linked_id", "text_key")
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    similarity: float = SIMILARITY) -> DataFrame:
+    """``doc_id, class_id, n_links, class_size, text_id, text_key`` of every row, as in ``grouped_documents``."""
+    return grouped_documents(docs, id_col, text_col, similarity).drop("linked_id")
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -336,5 +381,5 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class of every document, and a document that it is similar to."""
+    """Class of every document, its number of links, and a document that it is similar to."""
     return grouped_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -60,6 +60,14 @@ def test_classes_of_many_near_copies_are_those_of_brute_force(spark):
         i for i, t in texts.items() if not any(k == i and texts[j] != t for k, j in similar)}
     assert near_duplicates.grouped_documents(odd_documents(spark)).count() == 13
     assert near_duplicates.grouped_documents(documents(spark, {1: "a"}).limit(0)).count() == 0
+    different = {t: i for i, t in reversed(texts.items())}
+    links = {i: sum((i, j) in similar for t, j in different.items() if t != texts[i]) for i in texts}
+    assert {x.doc_id: x.n_links for x in rows} == links
+    # A class that one task cannot hold is compared part by part, with the same counts.
+    docs = near_duplicates.keyed(documents(spark, texts))
+    roots = spark.createDataFrame([(x.text_key, x.class_id) for x in rows if x.n_links], "text_key long, root long").distinct()
+    counts = {x.text_key: x.n_links for x in near_duplicates.link_counts(docs, roots, part_grams=2000).collect()}
+    assert counts == {x.text_key: x.n_links for x in rows if x.n_links}
 
 
 def test_sketches_never_differ_in_more_bits_than_sets_in_ngrams():
