@@ -12,34 +12,31 @@ from reconspark.sinks.delimited import path_exists
 from reconspark.sources.portal import page_records, record_count
 
 
-def _versioned_sink(out_path: str):
-    """foreachBatch writer: batch N becomes version N; a retried batch rewrites its own version."""
+def _batch_totals(out_path: str, *key: str, **totals: F.Column):
+    """foreachBatch writer of each batch's own totals per key; a retried batch replaces its own."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/version={batch_id:012d}")
+        batch.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items())).write.mode(
+            "overwrite").parquet(f"{out_path}/batch={batch_id:012d}")
     return write
 
 
-def latest_version(spark: SparkSession, out_path: str) -> DataFrame | None:
-    """The newest complete version of a versioned output table, or None before the first batch."""
+def written_totals(spark: SparkSession, out_path: str) -> DataFrame | None:
+    """The totals of all batches that were written to the end, or None before the first one."""
     if not path_exists(spark, out_path):
         return None
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(out_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted(
-        s.getPath().getName() for s in fs.listStatus(path)
-        if s.isDirectory() and s.getPath().getName().startswith("version=")
+    batches = [
+        f"{out_path}/{s.getPath().getName()}" for s in fs.listStatus(path)
+        if s.isDirectory() and s.getPath().getName().startswith("batch=")
         and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    )
-    if not versions:
-        return None
-    return spark.read.parquet(f"{out_path}/{versions[-1]}")
+    ]
+    return spark.read.option("basePath", out_path).parquet(*batches) if batches else None
 
 
-def _start(df: DataFrame, out_path: str, checkpoint: str, mode: str = "complete",
-           available_now: bool = True, sink=None) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(
-        sink or _versioned_sink(out_path))
+def _start(df: DataFrame, checkpoint: str, sink, available_now: bool = True) -> StreamingQuery:
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -49,19 +46,19 @@ def _start(df: DataFrame, out_path: str, checkpoint: str, mode: str = "complete"
 # ---------------------------------------------------------------------------
 
 def start_daily_counts(lines: DataFrame, out_path: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Keep rows and latest load time per (day, business) as lines arrive."""
+    """Count rows and keep the latest load time per (day, business) as lines arrive."""
     keys = kept(source_keys(lines, extra=("loaded_at",)))
-    state = keys.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.max("loaded_at").alias("last_loaded_at"))
-    return _start(state, out_path, checkpoint, **kw)
+    return _start(keys, checkpoint, _batch_totals(
+        out_path, *KEY, n_rows=F.count(F.lit(1)), last_loaded_at=F.max("loaded_at")), **kw)
 
 
 def daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Per day: rows, distinct businesses and latest load time, from the newest state version."""
-    state = latest_version(spark, out_path)
-    if state is None:
+    """Per day: rows, distinct businesses and latest load time after the batches written so far."""
+    totals = written_totals(spark, out_path)
+    if totals is None:
         return spark.createDataFrame([], "cut_date date, n_rows bigint, n_businesses bigint, last_loaded_at timestamp_ntz")
-    return state.groupBy("cut_date").agg(
+    per_key = totals.groupBy(*KEY).agg(F.sum("n_rows").alias("n_rows"), F.max("last_loaded_at").alias("last_loaded_at"))
+    return per_key.groupBy("cut_date").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_businesses"),
         F.max("last_loaded_at").alias("last_loaded_at"),
     )
@@ -79,21 +76,21 @@ def first_successful_pages(responses: DataFrame) -> DataFrame:
 
 def start_reconcile_counts(lines: DataFrame, responses: DataFrame, out_path: str, checkpoint: str,
                            **kw) -> StreamingQuery:
-    """Keep per-key counts of both sides as report lines and portal pages arrive (any day, no cut-off)."""
+    """Count both sides' rows per key as report lines and portal pages arrive (any day, no cut-off)."""
     src = kept(source_keys(lines)).select(*KEY, F.lit(True).alias("is_source"))
     recs = page_records(first_successful_pages(responses), keep=("resource_id", "period_start", "page_offset"))
     pub = kept(published_keys(recs)).select(*KEY, F.lit(False).alias("is_source"))
-    state = src.unionByName(pub).groupBy(*KEY).agg(
-        F.count_if(F.col("is_source")).alias("n_source"), F.count_if(~F.col("is_source")).alias("n_published"))
-    return _start(state, out_path, checkpoint, **kw)
+    return _start(src.unionByName(pub), checkpoint, _batch_totals(
+        out_path, *KEY, n_source=F.count_if(F.col("is_source")), n_published=F.count_if(~F.col("is_source"))), **kw)
 
 
 def reconcile_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    state = latest_version(spark, out_path)
-    if state is None:
+    totals = written_totals(spark, out_path)
+    if totals is None:
         return spark.createDataFrame([], "cut_date date, business_id bigint, n_source bigint, n_published bigint, "
                                          "difference bigint, status string")
-    return rc.with_status(state).select(*KEY, "n_source", "n_published", "difference", "status")
+    counts = totals.groupBy(*KEY).agg(*(F.sum(n).cast("bigint").alias(n) for n in ("n_source", "n_published")))
+    return rc.with_status(counts).select(*KEY, "n_source", "n_published", "difference", "status")
 
 
 # ---------------------------------------------------------------------------
@@ -107,21 +104,20 @@ def start_late_arrivals(lines: DataFrame, settle_days: DataFrame, out_path: str,
     ``settle_days`` is a static (cut_date, settle_day) table joined to the stream.
     """
     keys = kept(source_keys(lines, extra=("loaded_at",)))
-    tagged = keys.join(F.broadcast(settle_days), "cut_date", "left")
     delay = F.datediff(F.to_date("loaded_at"), F.col("settle_day"))
-    late = delay > 0
-    state = tagged.groupBy(F.trunc("cut_date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late"),
-        F.max(F.when(late, delay)).cast("int").alias("max_delay_days"),
-    )
-    return _start(state, out_path, checkpoint, **kw)
+    delays = keys.join(F.broadcast(settle_days), "cut_date", "left").select(
+        F.trunc("cut_date", "month").alias("month"), F.when(delay > 0, delay).alias("delay"))
+    return _start(delays, checkpoint, _batch_totals(
+        out_path, "month", n_rows=F.count(F.lit(1)), n_late=F.count("delay"), max_delay_days=F.max("delay")), **kw)
 
 
 def late_arrivals(spark: SparkSession, out_path: str) -> DataFrame:
-    state = latest_version(spark, out_path)
-    if state is None:
+    totals = written_totals(spark, out_path)
+    if totals is None:
         return spark.createDataFrame([], "month date, n_rows bigint, n_late bigint, max_delay_days int")
-    return state
+    return totals.groupBy("month").agg(
+        F.sum("n_rows").cast("bigint").alias("n_rows"), F.sum("n_late").cast("bigint").alias("n_late"),
+        F.max("max_delay_days").cast("int").alias("max_delay_days"))
 
 
 # ---------------------------------------------------------------------------
@@ -147,7 +143,7 @@ def start_page_ingest(responses: DataFrame, out_path: str, checkpoint: str, **kw
             "overwrite").parquet(f"{out_path}/pages/batch={batch_id:012d}")
         batch.unpersist()
 
-    return _start(pages, out_path, checkpoint, mode="append", sink=ingest, **kw)
+    return _start(pages, checkpoint, ingest, **kw)
 
 
 def page_ingest_totals(spark: SparkSession, out_path: str) -> DataFrame:

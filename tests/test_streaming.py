@@ -83,3 +83,9 @@ def test_adding_days_one_by_one_equals_all_at_once():
             missing = missing - filled | gone
         assert missing == set(range(min(days), max(days))) - set(days)
         assert runs == gaps.add_days([], set(days))[0]
+
+
+def test_a_batch_writes_its_own_keys_only(spark, scratch):
+    _run(spark, scratch, _batches())
+    written = spark.read.parquet(os.path.join(scratch, "out")).groupBy("batch").count().collect()
+    assert sorted(r["count"] for r in written) == [2, 2, 3]
