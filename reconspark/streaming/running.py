@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reconspark.operators import reconcile as rc
 from reconspark.operators.conform import KEY, kept, published_keys, source_keys
 from reconspark.sinks.delimited import path_exists
-from reconspark.sources.portal import page_records, record_count
+from reconspark.sources.portal import page_records, parse_body, record_count
 
 
 def _batch_totals(out_path: str, *key: str, **totals: F.Column):
@@ -68,18 +68,23 @@ def daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
 # Reconciliation counts over two streams
 # ---------------------------------------------------------------------------
 
-def first_successful_pages(responses: DataFrame) -> DataFrame:
-    """Successful responses with a readable body, the first of each page only (stateful dedupe)."""
-    ok = responses.where((F.col("http_status") == 200) & record_count("body").isNotNull())
-    return ok.dropDuplicates(["resource_id", "period_start", "page_offset"])
+def first_page_keys(responses: DataFrame) -> DataFrame:
+    """Keys of the records of successful, readable responses, the first of each page only (stateful dedupe).
+
+    Bodies are parsed for the two key fields before repeats are looked for, so
+    whole pages are not moved.
+    """
+    page = ("resource_id", "period_start", "page_offset")
+    read = responses.where(F.col("http_status") == 200).select(
+        *page, parse_body("body", ("cutoff_date", "business_code")).alias("records"))
+    return published_keys(read.where(F.col("records").isNotNull()).dropDuplicates(list(page)).select(F.inline("records")))
 
 
 def start_reconcile_counts(lines: DataFrame, responses: DataFrame, out_path: str, checkpoint: str,
                            **kw) -> StreamingQuery:
     """Count both sides' rows per key as report lines and portal pages arrive (any day, no cut-off)."""
     src = kept(source_keys(lines)).select(*KEY, F.lit(True).alias("is_source"))
-    recs = page_records(first_successful_pages(responses), keep=("resource_id", "period_start", "page_offset"))
-    pub = kept(published_keys(recs)).select(*KEY, F.lit(False).alias("is_source"))
+    pub = kept(first_page_keys(responses)).select(*KEY, F.lit(False).alias("is_source"))
     return _start(src.unionByName(pub), checkpoint, _batch_totals(
         out_path, *KEY, n_source=F.count_if(F.col("is_source")), n_published=F.count_if(~F.col("is_source"))), **kw)
 

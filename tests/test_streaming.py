@@ -89,3 +89,25 @@ def test_a_batch_writes_its_own_keys_only(spark, scratch):
     _run(spark, scratch, _batches())
     written = spark.read.parquet(os.path.join(scratch, "out")).groupBy("batch").count().collect()
     assert sorted(r["count"] for r in written) == [2, 2, 3]
+
+
+def test_streamed_sides_are_counted_once_per_page(spark, scratch):
+    lines, pages = os.path.join(scratch, "lines"), os.path.join(scratch, "pages")
+    for b in _batches():
+        spark.createDataFrame(b, SCHEMA).coalesce(1).write.mode("append").parquet(lines)
+    record = '{"cutoff_date": "2024-01-02T00:00:00", "entity_kind": "5", "business_code": "%s"}'
+    page = lambda offset, status, *businesses: (
+        "r", dt.date(2024, 1, 1), offset, status, f"[{','.join(record % b for b in businesses)}]")
+    schema = "resource_id string, period_start date, page_offset long, http_status int, body string"
+    for rows in ([page(0, 500, 1), page(0, 200, 2, 2)], [page(0, 200, 2, 2), page(1, 200, 1, 2)], [page(2, 200)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(pages)
+    stream = lambda kind, path: spark.readStream.schema(kind).option("maxFilesPerTrigger", 1).parquet(path)
+    out = os.path.join(scratch, "out")
+    running.start_reconcile_counts(stream(SCHEMA, lines), stream(schema, pages), out,
+                                   os.path.join(scratch, "checkpoint")).awaitTermination()
+    got = {(r.cut_date.day, r.business_id): (r.n_source, r.n_published, r.status)
+           for r in running.reconcile_counts(spark, out).collect()}
+    assert got[2, 2] == (2, 3, "count_mismatch") and got[2, 1] == (1, 1, "match")
+    assert got[9, 2] == (1, 0, "missing_in_published") and len(got) == 7
+    # Each batch wrote its own keys only, not all keys so far.
+    assert spark.read.parquet(out).groupBy("cut_date", "business_id").count().where("count > 2").count() == 0
