@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import random
 
+import pandas as pd
+
 from reconspark.operators.completeness import missing_dates
 from reconspark.streaming import gaps, running
 
@@ -111,3 +113,23 @@ def test_streamed_sides_are_counted_once_per_page(spark, scratch):
     assert got[9, 2] == (1, 0, "missing_in_published") and len(got) == 7
     # Each batch wrote its own keys only, not all keys so far.
     assert spark.read.parquet(out).groupBy("cut_date", "business_id").count().where("count > 2").count() == 0
+
+
+def test_days_reach_the_state_as_numbers():
+    class Value:
+        runs = None
+
+        def getValueState(self, name, schema):
+            return self
+
+        def exists(self):
+            return self.runs is not None
+
+        def update(self, runs):
+            self.runs = runs
+
+    state, processor = Value(), gaps.ReportedDays()
+    processor.init(state)
+    changes = pd.concat(processor.handleInputRows((7,), iter([pd.DataFrame({"day": [0, 2, 2, 3]})]), None))
+    assert state.runs == ([0, 2], [0, 3])
+    assert changes["day"].tolist() == [None, dt.date(1970, 1, 2)]
