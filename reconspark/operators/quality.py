@@ -10,11 +10,21 @@ from reconspark.functions.text import normalize_name
 from reconspark.operators.conform import kept
 
 
-def duplicate_report_lines(reports: DataFrame) -> DataFrame:
-    """Row values occurring more than once (all columns equal, nulls equal), with copies."""
+# Different lines that one task holds at once while it looks for repeats.
+TASK_LINES = 500_000
+
+
+def duplicate_report_lines(reports: DataFrame, task_lines: int = TASK_LINES) -> DataFrame:
+    """Row values occurring more than once (all columns equal, nulls equal), with copies.
+
+    Most lines occur once, so counting them where they are read would hold whole
+    files in memory and combine next to nothing.  They are dealt out first, to
+    more tasks the more lines there are.
+    """
     cols = reports.columns
+    tasks = max(int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-reports.count() // task_lines))
     return (
-        reports.groupBy(*cols)
+        reports.repartition(tasks, *cols).groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
     )

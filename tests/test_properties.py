@@ -5,6 +5,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reconspark.operators import quality
 from reconspark.operators import reconcile as rc
 from reconspark.operators.calendar import period_list
 from reconspark.operators.completeness import missing_dates, reporting_coverage
@@ -53,3 +54,14 @@ def test_periods_tile_any_range(a, n, unit):
     assert periods[0][0] == a and periods[-1][1] == b
     for (s1, e1), (s2, _) in zip(periods, periods[1:]):
         assert s2 == e1 + dt.timedelta(days=1)
+
+
+def test_repeated_lines_are_dealt_out_by_their_number(spark):
+    lines = spark.range(1000).selectExpr("if(id < 10, 0, id) AS a", "if(id % 2 = 0, null, 'x') AS b")
+    found = quality.duplicate_report_lines(lines, task_lines=50)
+    assert sorted((r.a, r.b or "", r.n_copies) for r in found.collect()) == [(0, "", 5), (0, "x", 5)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert quality.duplicate_report_lines(lines, task_lines=50).rdd.getNumPartitions() == 20
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
