@@ -37,6 +37,8 @@ SCORE_SCALE = 2_000_000
 # Text that is cut into words at once; documents are not divided, so a longer one is taken alone.
 CHUNK_BYTES = 1 << 20
 SEGMENT = 1 << 20
+# Rows of a relation, each of about a chunk's size, that a task reads or writes at once.
+ROWS_AT_ONCE = 8
 # Bits in a filter for each frequent code, and in the largest filter (32 MB).
 BITS_PER_CODE = 32
 MOST_BITS = 1 << 28
@@ -188,14 +190,15 @@ def phrase_counts(docs: DataFrame, filters: list[np.ndarray]) -> DataFrame:
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words found ``min_count`` times, and the words of each language."""
-    relation = staged(word_relation(docs), "word-places")
+    relation = staged(word_relation(docs), "word-places", rows_at_once=ROWS_AT_ONCE)
     totals = relation.groupBy("lang").agg(F.sum("n").alias("n"))
     filters, last = [code_filter(frequent_codes(relation, min_count, longer=False))], None
     for length in range(2, longest + 1):
         last = filters[-1] if length == 2 else None  # longer relations were written without rare phrases
         filters.append(code_filter(frequent_codes(relation, min_count, longer=True, bits=last)))
         if length < longest:
-            relation = staged(longer_relation(relation, last, filters[-1]), f"places-of-{length}-words")
+            relation = staged(longer_relation(relation, last, filters[-1]), f"places-of-{length}-words",
+                              rows_at_once=ROWS_AT_ONCE)
     return phrase_counts(docs, filters).where(F.col("a") >= min_count), totals
 
 

@@ -2,7 +2,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
+
+from reconspark.llm import phrases
 from reconspark.llm.phrases import collocations, document_collocations
+from reconspark.llm.staging import staged
 
 from .corpus import documents, odd_documents
 
@@ -57,3 +61,11 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, collocations(odd_documents(spark), min_count=5).collect())) == by_counting(rows, 5, 2000)
     assert collocations(odd_documents(spark).limit(0)).count() == 0
     assert collocations(documents(spark, {1: "one two", 2: None})).count() == 0
+
+
+def test_relations_are_stored_a_few_rows_at_a_time(spark):
+    docs = spark.range(0, 40, 1, 1).selectExpr("concat('l', id) AS lang", "'one two one two' AS text")
+    relation = staged(phrases.word_relation(docs), "relation", rows_at_once=phrases.ROWS_AT_ONCE)
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in relation.inputFiles()]
+    groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(groups) == 40 and max(groups) <= phrases.ROWS_AT_ONCE
