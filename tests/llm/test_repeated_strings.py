@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+from reconspark.llm import repeated_strings
 from reconspark.llm.repeated_strings import remove_repeated_strings
 
 from .corpus import documents, odd_documents, prose
@@ -41,3 +42,19 @@ def test_removal_matches_brute_force(spark):
 def test_odd_rows(spark):
     assert remove_repeated_strings(odd_documents(spark)).count() == 13
     assert remove_repeated_strings(odd_documents(spark).limit(0)).count() == 0
+
+
+def test_a_passage_in_very_many_surroundings(spark, monkeypatch):
+    """One made-up passage between texts that differ, more often than one task compares, and texts that repeat themselves."""
+    monkeypatch.setattr(repeated_strings, "BUCKET_STRETCHES", 5)
+    passage, phrase = prose(1, 90)[:430], "so it is. "
+    texts = [(i, prose(10 + i, 30) + passage[i % 3:] + prose(100 + i, 30)) for i in range(40)]
+    texts += [(50 + i, prose(200 + i, 20) + phrase * (60 + i)) for i in range(10)]
+    got = {x.doc_id: bytes(x.kept) for x in remove_repeated_strings(documents(spark, texts)).collect()}
+    assert got == expected(texts)
+
+
+def test_rows_follow_the_different_stretches_of_a_text():
+    """A text that says one made-up phrase over and over adds few rows, however long it is."""
+    short, long = (repeated_strings.text_stretches(b"so it is. " * n) for n in (100, 10_000))
+    assert len(long[0]) <= len(short[0]) + 2 < 20
