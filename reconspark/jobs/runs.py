@@ -155,19 +155,21 @@ def findings_history(spark: SparkSession, data_dir: str, first_day=dt.date(2026,
 
     The history keeps each run's figures and the detail rows of its findings
     (see :class:`~reconspark.sinks.history.FindingsHistory`).  A second request
-    of a day replaces both.  The inputs are typed once for all requests.
+    of a day replaces both.  The inputs are typed, reconciled and searched for
+    gaps once for all requests; each then takes the days that it judges.
     """
     history = FindingsHistory(spark, history_root or work_path(spark, "findings-history"))
     runs = _requested_runs(spark, data_dir, first_day, last_day)
     if runs:
         folder = work_path(spark, "history-run")
         src, pub, rejected = _staged_sides(spark, data_dir, folder)
+        shared = v.share(src, pub, runs, SOURCE_DETAIL, PUBLISHED_DETAIL, folder)
     for run in runs:
         attempt = history.new_attempt()
 
         def write(name, table, run=run, attempt=attempt):
             history.write(name, table, REPORT_FORMAT, run.run_date, attempt)
 
-        figures = v.judge(src, pub, run, SOURCE_DETAIL, PUBLISHED_DETAIL, f"{folder}/{attempt}", write)
+        figures = v.judge_shared(shared, run, write)
         history.commit(REPORT_FORMAT, run.run_date, run.run_id, attempt, rejected | figures)
     return history.figures()

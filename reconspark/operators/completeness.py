@@ -60,6 +60,13 @@ def report_holes(source: DataFrame) -> DataFrame:
     return _with_span_and_next(reported_days(source)).where(F.datediff("next_date", "cut_date") > 1)
 
 
+def holes_between(days: DataFrame) -> DataFrame:
+    """``business_id, cut_date, next_date`` of each hole between distinct reported days."""
+    ordered = Window.partitionBy("business_id").orderBy("cut_date")
+    return days.select("business_id", "cut_date", F.lead("cut_date").over(ordered).alias("next_date")).where(
+        F.datediff("next_date", "cut_date") > 1)
+
+
 def days_of_holes(holes: DataFrame, since=None) -> DataFrame:
     """One row per missing day of the given holes, on or after ``since`` if given."""
     lo = F.date_add("cut_date", 1)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reconspark.jobs import runs
+from reconspark.plans import validation as v
 from reconspark.sinks.history import FindingsHistory
 
 FIRST, LAST = dt.date(2026, 11, 23), dt.date(2026, 11, 27)
@@ -38,6 +39,31 @@ def test_history_keeps_details_that_match_its_figures(spark, tables):
     assert details == {k: n for k, n in figures.items() if k[1] in kinds}
 
 
+def test_runs_that_share_a_pass_find_what_each_finds_alone(spark, tables):
+    src, pub, _ = runs._staged_sides(spark, tables, f"{tables}/sides")
+    some = [v.Run(i, LAST, dt.date(2026, *start), dt.date(2026, *end), dt.date(2026, *since)) for i, (start, end, since) in
+            enumerate([((1, 1), (11, 23), (1, 1)), ((10, 12), (11, 20), (11, 2)), ((1, 1), (11, 25), (10, 20))])]
+    columns = (runs.SOURCE_DETAIL, runs.PUBLISHED_DETAIL)
+    shared = v.share(src, pub, some, *columns, f"{tables}/together")
+
+    def found(judge):
+        tables_of = {}
+        figures = judge(lambda name, df: tables_of.update({name: sorted(map(repr, df.collect()))}))
+        return figures, tables_of
+
+    for run in some:
+        alone = found(lambda write, run=run: v.judge(src, pub, run, *columns, f"{tables}/alone-{run.run_id}", write))
+        assert all(alone[1].values())
+        assert found(lambda write, run=run: v.judge_shared(shared, run, write)) == alone
+
+
+def test_the_sides_are_reconciled_once_for_all_runs(spark, tables, monkeypatch):
+    passes, once = [], v.rc.reconcile_counts
+    monkeypatch.setattr(v.rc, "reconcile_counts", lambda *a, **kw: passes.append(1) or once(*a, **kw))
+    runs.findings_history(spark, tables, FIRST, LAST, history_root=f"{tables}/history")
+    assert len(passes) == 1
+
+
 def test_a_rerun_that_finds_nothing_clears_its_own_day_only(spark, tables):
     root = f"{tables}/history"
     before = runs.findings_history(spark, tables, FIRST, LAST, history_root=root).collect()
