stream_page_ingest: parse each page body once

Symptom: Page ingestion spent most of its CPU time on reading JSON, and did that work twice for every page.
Evidence: A batch kept the raw bodies and parsed them in full to count their records, then again to write the records. Over 0.02 GB of stored responses that took 1816 task seconds and 1406 JVM CPU seconds per GB.
Fix: The body is parsed in one projection that gives both the record count and the records. The batch keeps the parsed records instead of the text, and both tables are written from them.
Effect: at 1 GB of input CPU 1050 -> 916 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 6.13 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3370 -> 2413 s, shuffle 10.49 -> 10.49 GB, spill 6.21 -> 5.84 GB, read 47.25 -> 38.16 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 1745 -> 1812 MB; with hot keys, at 1 GB of input CPU 1130 -> 921 s, shuffle 1.73 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 6.13 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -56,10 +56,14 @@ def parse_body(body, fields=RECORD_FIELDS) -> F.Column:
     return F.when(F.ltrim(body).startswith("["), F.from_json(body, records))
 
 
-def page_records(pages: DataFrame, keep=("resource_id", "period_start", "period_end", "page_offset")) -> DataFrame:
-    """One row per record of the given pages, with its 0-based position in the array."""
+def page_records(pages: DataFrame, keep=("resource_id", "period_start", "period_end", "page_offset"),
+                 parsed: str | None = None) -> DataFrame:
+    """One row per record of the given pages, with its 0-based position in the array.
+
+    ``parsed`` names a column that already holds the parsed bodies.
+    """
     exploded = pages.select(
-        *keep, F.posexplode(parse_body("body")).alias("position", "record")
+        *keep, F.posexplode(F.col(parsed) if parsed else parse_body("body")).alias("position", "record")
     )
     return exploded.select(
         *keep,

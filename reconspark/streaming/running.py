@@ -137,14 +137,16 @@ def start_page_ingest(responses: DataFrame, out_path: str, checkpoint: str, **kw
     exactly once.
     """
     ok = responses.where(F.col("http_status") == 200).dropDuplicates(["resource_id", "period_start", "page_offset"])
+    # Bodies are parsed once, for the count and the records; the batch keeps what came of it.
     pages = ok.select(
-        "resource_id", "period_start", "page_offset", "body", record_count("body").alias("array_size"))
+        "resource_id", "period_start", "page_offset", parse_body("body").alias("parsed"),
+        record_count("body").alias("array_size"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        page_records(batch, keep=("resource_id", "period_start", "page_offset")).write.mode("overwrite").parquet(
-            f"{out_path}/records/batch={batch_id:012d}")
-        batch.drop("body").withColumn("n_records", F.coalesce("array_size", F.lit(0))).write.mode(
+        records = page_records(batch, keep=("resource_id", "period_start", "page_offset"), parsed="parsed")
+        records.write.mode("overwrite").parquet(f"{out_path}/records/batch={batch_id:012d}")
+        batch.drop("parsed").withColumn("n_records", F.coalesce("array_size", F.lit(0))).write.mode(
             "overwrite").parquet(f"{out_path}/pages/batch={batch_id:012d}")
         batch.unpersist()
 

@@ -115,6 +115,33 @@ def test_streamed_sides_are_counted_once_per_page(spark, scratch):
     assert spark.read.parquet(out).groupBy("cut_date", "business_id").count().where("count > 2").count() == 0
 
 
+def test_ingested_pages_are_parsed_once_and_written_once(spark, scratch, monkeypatch):
+    # Made-up responses: a failure, repeats, a short page, the end, and bodies without usable records.
+    page = lambda offset, status, body, resource="r": (resource, dt.date(2024, 1, 1), offset, status, body)
+    record = '{"business_code": "%s", "entity_kind": 5, "other": 1}'
+    batches = [
+        [page(0, 500, None), page(0, 200, f"[{record % 1}, {record % ''}]"), page(None, 200, f"[{record % 9}]", None)],
+        [page(0, 200, f"[{record % 7}]"), page(2, 200, f" [{record % 3}]"), page(3, 200, "[]"), page(None, 200, "[]", None)],
+        [page(0, 200, None, "odd"), page(1, 200, '{"error": true}', "odd"), page(2, 200, "[{", "odd"), page(3, 200, "[7]", "odd")],
+    ]
+    schema = "resource_id string, period_start date, page_offset long, http_status int, body string"
+    pages, out = os.path.join(scratch, "pages"), os.path.join(scratch, "out")
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(pages)
+    kept, page_records = [], running.page_records
+    monkeypatch.setattr(running, "page_records", lambda batch, *a, **kw: kept.append(batch.columns) or page_records(batch, *a, **kw))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(pages)
+    running.start_page_ingest(stream, out, os.path.join(scratch, "checkpoint")).awaitTermination()
+    assert len(kept) == 3 and not any("body" in columns for columns in kept)
+    records = spark.read.parquet(f"{out}/records").where("resource_id = 'r' OR resource_id IS NULL").collect()
+    assert sorted((r.page_offset or 0, r.position, r.business_code, r.entity_kind, r.entity_name) for r in records) == [
+        (0, 0, "1", "5", None), (0, 0, "9", "5", None), (0, 1, "", "5", None), (2, 0, "3", "5", None)]
+    odd = {r.page_offset: (r.array_size, r.n_records) for r in spark.read.parquet(f"{out}/pages").where("resource_id = 'odd'").collect()}
+    assert odd.keys() == {0, 1, 2, 3} and odd[0] == odd[1] == (None, 0)
+    totals = {r.resource_id: r[2:] for r in running.page_ingest_totals(spark, out).collect()}
+    assert totals["r"] == (3, 3, True) and totals[None] == (0, 1, False)
+
+
 def test_days_reach_the_state_as_numbers():
     class Value:
         runs = None
